@@ -100,3 +100,52 @@ def current_from_state(state: DataFrame) -> DataFrame:
         "first_seen",
         F.size("updates").cast("int").alias("versions"),
     )
+
+
+# ------------------------------------------------------- stored current catalog
+#
+# The stored table is a sequence of immutable snapshots ``<path>/version=N``
+# plus a log ``<path>/_versions`` of committed version numbers. A merge reads
+# the latest committed snapshot, merges the new rows, writes the next
+# snapshot and then appends its number to the log. Because the merge is
+# idempotent, a merge replayed after a failure (or run twice) yields the same
+# table.
+
+
+def _versions_log(path: str) -> str:
+    return f"{path.rstrip('/')}/_versions"
+
+
+def latest_version(spark, path: str) -> int | None:
+    """Number of the latest committed snapshot, or None for a new table."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        log = spark.read.parquet(_versions_log(path))
+    except AnalysisException:
+        return None
+    return log.agg(F.max("version")).first()[0]
+
+
+def read_catalog_state(spark, path: str, version: int | None = None) -> DataFrame:
+    """A committed snapshot of the stored catalog (the latest by default)."""
+    v = latest_version(spark, path) if version is None else version
+    if v is None:
+        raise FileNotFoundError(f"no committed catalog at {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={v}")
+
+
+def merge_feed_into_catalog(feed: DataFrame, path: str) -> int:
+    """Upsert feed rows into the stored current catalog at ``path``; returns the new version.
+
+    An older version never replaces a newer one, and merging the same rows in
+    any order, batching or number of times gives the same table.
+    """
+    spark = feed.sparkSession
+    previous = latest_version(spark, path)
+    incoming = merge_state(feed)
+    merged = incoming if previous is None else merge_states(read_catalog_state(spark, path, previous), incoming)
+    version = (previous or 0) + 1
+    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
+    spark.createDataFrame([(version,)], "version INT").write.mode("append").parquet(_versions_log(path))
+    return version
