@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismic_spark.functions.columns import nan_to_null
@@ -27,23 +27,36 @@ def _ordered_unique(columns: Iterable[str]) -> list[str]:
     return seen
 
 
+def version_order(feed_columns: Iterable[str]) -> Column:
+    """Order of rows within an id: later ``updated`` first, then earlier ``fetched_at``.
+
+    Copies of one version should agree, but when a download carries a copy
+    that differs (a value lost in transfer), the copy seen first is kept, as
+    a stream that only replaces a row by a strictly newer version would.
+    """
+    if "fetched_at" in feed_columns:
+        return F.struct(F.col("updated"), (-F.unix_micros("fetched_at")).alias("_first"))
+    return F.struct(F.col("updated"))
+
+
 def current_catalog(feed: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Latest version of each event, with NaN magnitudes as null.
 
     ``columns`` names the event columns the caller needs; ``id`` and
     ``updated`` are always kept. Passing only what is needed keeps the scan and
-    the shuffle narrow. Copies of one version agree in every column but
-    ``fetched_at``, which is dropped.
+    the shuffle narrow. ``fetched_at`` only breaks ties between copies of the
+    latest version and is dropped.
     """
     wanted = _ordered_unique(
         ["id", "updated", *(columns if columns is not None else CSV_HEADER_COLUMNS)]
     )
     wanted = [c for c in wanted if c != "fetched_at"]
     payload = [c for c in wanted if c not in ("id", "updated")]
+    order = version_order(feed.columns)
     agg = [F.max("updated").alias("updated")]
     if payload:
-        agg.append(F.max_by(F.struct(*payload), "updated").alias("_v"))
-    out = feed.select(*wanted).groupBy("id").agg(*agg)
+        agg.append(F.max_by(F.struct(*payload), order).alias("_v"))
+    out = feed.groupBy("id").agg(*agg)
     out = out.select("id", "updated", *[F.col(f"_v.{c}").alias(c) for c in payload])
     if "mag" in payload:
         out = out.withColumn("mag", nan_to_null("mag"))
@@ -54,25 +67,26 @@ def merge_state(feed: DataFrame) -> DataFrame:
     """Mergeable per-id state of a feed: latest version, first sighting, versions.
 
     The state has one row per id with the catalog columns of the latest
-    version, ``first_seen`` (earliest ``fetched_at``) and ``updates``, the
-    sorted distinct ``updated`` values. Versions are first collapsed per
-    ``(id, updated)`` with a map-side partial aggregate, so the array holds one
-    entry per distinct version, never one per copy.
+    version, ``version_seen`` (when the kept copy of that version was
+    fetched), ``first_seen`` (earliest ``fetched_at`` of the id) and
+    ``updates``, the sorted distinct ``updated`` values. Rows are first
+    collapsed per ``(id, updated)`` with a map-side partial aggregate, so the
+    array holds one entry per distinct version, never one per copy.
     """
     payload = [c for c in CSV_HEADER_COLUMNS if c not in ("id", "updated")]
     per_version = feed.groupBy("id", "updated").agg(
-        F.min("fetched_at").alias("first_seen"),
-        F.max(F.struct(*payload)).alias("_v"),
+        F.min("fetched_at").alias("version_seen"),
+        F.min_by(F.struct(*payload), F.col("fetched_at")).alias("_v"),
     )
     return (
         per_version.groupBy("id")
         .agg(
-            F.max_by("_v", "updated").alias("_v"),
+            F.max_by(F.struct("_v", "version_seen"), F.col("updated")).alias("_latest"),
             F.max("updated").alias("updated"),
-            F.min("first_seen").alias("first_seen"),
+            F.min("version_seen").alias("first_seen"),
             F.sort_array(F.collect_list("updated")).alias("updates"),
         )
-        .select("id", "updated", "_v.*", "first_seen", "updates")
+        .select("id", "updated", "_latest._v.*", "_latest.version_seen", "first_seen", "updates")
     )
 
 
@@ -82,10 +96,11 @@ def merge_states(*states: DataFrame) -> DataFrame:
     union = states[0]
     for s in states[1:]:
         union = union.unionByName(s)
+    order = F.struct(F.col("updated"), (-F.unix_micros("version_seen")).alias("_first"))
     return (
         union.groupBy("id")
         .agg(
-            F.max(F.struct("updated", *payload)).alias("_v"),
+            F.max_by(F.struct("updated", *payload, "version_seen"), order).alias("_v"),
             F.min("first_seen").alias("first_seen"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("updates")))).alias("updates"),
         )

@@ -4,7 +4,8 @@ Arrival is measured in hours of ``fetched_at``. The watermark of an arrival
 hour is the latest origin ``time`` seen in all earlier hours minus the allowed
 lateness (one day by default); a row at or before its hour's watermark is
 dropped as late. Of the remaining rows, only the first row of each event id
-counts (earliest arrival hour, then earliest ``updated``), so repeated
+counts (earliest arrival hour, then earliest ``updated``, then earliest
+``fetched_at``), so repeated
 downloads and later revisions never change the statistics; a revision needs a
 batch rerun of the daily statistics.
 
@@ -51,6 +52,7 @@ def process_daily_batch(batch: DataFrame, batch_id: int, root: str, lateness: st
         "id",
         "time",
         "updated",
+        "fetched_at",
         nan_to_null("mag").alias("mag"),
         F.date_trunc("hour", "fetched_at").alias("arrival_hour"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -69,7 +71,7 @@ def process_daily_batch(batch: DataFrame, batch_id: int, root: str, lateness: st
             F.col("watermark").isNull() | (F.col("time") > F.col("watermark"))
         )
         first = kept.groupBy("id").agg(
-            F.min_by(F.struct("time", "mag"), F.struct("arrival_hour", "updated")).alias("_r")
+            F.min_by(F.struct("time", "mag"), F.struct("arrival_hour", "updated", "fetched_at")).alias("_r")
         ).select("id", "_r.time", "_r.mag")
         new = first.join(seen, "id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
 

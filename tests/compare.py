@@ -51,16 +51,36 @@ def duckdb_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, rel.fetchall()
 
 
-def diff(spark_df: DataFrame, con, sql: str, digits: int = 9) -> str | None:
-    """None when the rows agree (order ignored, floats to ``digits`` significant digits)."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(x, float) or isinstance(y, float):
+        try:
+            return math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9)
+        except (TypeError, ValueError):
+            return False
+    return x == y
+
+
+def diff(spark_df: DataFrame, con, sql: str, digits: int = 6, rel: float = 1e-9) -> str | None:
+    """None when the rows agree; order is ignored and floats compare within ``rel``.
+
+    Rows are paired after sorting on values rounded to ``digits`` significant
+    digits, then compared exactly (floats relatively).
+    """
     names, drows = duckdb_rows(con, sql)
     if names != spark_df.columns:
         return f"columns differ: spark {spark_df.columns} duckdb {names}"
-    a = normalised_rows(spark_rows(spark_df), digits)
-    b = normalised_rows(drows, digits)
-    if len(a) != len(b):
-        return f"row counts differ: spark {len(a)} duckdb {len(b)}"
-    for x, y in zip(a, b):
-        if x != y:
+    raw_a = [tuple(_norm(v, 17) for v in r) for r in spark_rows(spark_df)]
+    raw_b = [tuple(_norm(v, 17) for v in r) for r in drows]
+    if len(raw_a) != len(raw_b):
+        return f"row counts differ: spark {len(raw_a)} duckdb {len(raw_b)}"
+
+    def key(r):
+        rounded = tuple(_norm(v, digits) if isinstance(v, float) else v for v in r)
+        return tuple((x is None, str(type(x)), x if x is not None else 0) for x in rounded)
+
+    for x, y in zip(sorted(raw_a, key=key), sorted(raw_b, key=key)):
+        if len(x) != len(y) or not all(_close(a, b, rel) for a, b in zip(x, y)):
             return f"first difference: spark {x} duckdb {y}"
     return None
