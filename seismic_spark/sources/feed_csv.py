@@ -73,11 +73,27 @@ def _typed_value(name: str, raw: Column) -> tuple[Column, Column]:
     return F.when(~empty, raw), F.lit(False)
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Round-robin lines over the cores when the input has fewer partitions.
+
+    Typing is CPU-bound; a table stored as one large row group would
+    otherwise be parsed by a single task. Inputs with enough partitions are
+    left as they are, so large inputs pay no extra shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Classify every record line: typed columns plus ``failed_column`` (null when valid).
 
     Blank-header files contribute nothing; empty record lines are skipped.
+    Fields are split and unquoted once, then typed, then checked, each step
+    its own projection.
     """
+    lines = _spread(lines)
     is_first = F.col("line_no") == 1
     stripped = lines.select(
         "file_id", "line_no", strip_line(F.col("line"), is_first).alias("line")
@@ -89,28 +105,35 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     joined = records.join(broadcast_if_small(headers), "file_id", "left").filter(
         F.col("_header").isNull() | (F.col("_header") != "")
     )
-    with_fields = joined.withColumn("_raw", split_fields(F.col("line")))
-    n_ok = (F.size("_raw") == len(CSV_HEADER_COLUMNS)) & (
-        F.array_join("_raw", ",") == F.col("line")
-    )
-    typed = {}
-    failures = []
-    for i, name in enumerate(CSV_HEADER_COLUMNS):
-        raw = unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1)))
-        value, failed = _typed_value(name, raw)
-        typed[name] = value
-        failures.append((name, failed))
-    failed_column = F.when(F.col("_header").isNull() | (F.col("_header") != CSV_HEADER), F.lit("_header")).when(
-        ~n_ok, F.lit("_fields")
+    split = joined.select(
+        "file_id",
+        "line_no",
+        "line",
+        (F.col("_header").isNull() | (F.col("_header") != CSV_HEADER)).alias("_bad_header"),
+        split_fields(F.col("line")).alias("_raw"),
     )
-    for name, failed in failures:
-        failed_column = failed_column.when(failed, F.lit(name))
-    return with_fields.select(
+    fielded = split.select(
         "file_id",
         "line_no",
         "line",
-        *[v.alias(k) for k, v in typed.items()],
-        failed_column.alias("failed_column"),
+        "_bad_header",
+        (
+            (F.size("_raw") == len(CSV_HEADER_COLUMNS)) & (F.array_join("_raw", ",") == F.col("line"))
+        ).alias("_fields_ok"),
+        F.transform("_raw", unquote).alias("_f"),
+    )
+    typed = []
+    checks = []
+    for i, name in enumerate(CSV_HEADER_COLUMNS):
+        value, failed = _typed_value(name, F.try_element_at(F.col("_f"), F.lit(i + 1)))
+        typed.append(value.alias(name))
+        checks.append(failed.alias(f"_bad_{i}"))
+    valued = fielded.select("file_id", "line_no", "line", "_bad_header", "_fields_ok", *typed, *checks)
+    failed_column = F.when(F.col("_bad_header"), F.lit("_header")).when(~F.col("_fields_ok"), F.lit("_fields"))
+    for i, name in enumerate(CSV_HEADER_COLUMNS):
+        failed_column = failed_column.when(F.col(f"_bad_{i}"), F.lit(name))
+    return valued.select(
+        "file_id", "line_no", "line", *CSV_HEADER_COLUMNS, failed_column.alias("failed_column")
     )
 
 
