@@ -184,3 +184,23 @@ SELECT count(*) AS n, avg(mag) AS avg_mag, avg(depth) AS avg_depth, sum({ENERGY_
        CASE WHEN count(*) > 1 THEN min(CAST(time AS DATE)) END AS first_date,
        CASE WHEN count(*) > 1 THEN max(CAST(time AS DATE)) END AS last_date
 FROM sel"""
+
+
+EXPLORER_VIEW_COLUMNS = ["time", "place", "mag", "depth", "latitude", "longitude", "energy_tnt"]
+
+
+def explorer_view(spark: SparkSession, base_dir: str, by: str = "time", ascending: bool = False) -> DataFrame:
+    """The explorer's table: every event of known magnitude and depth, newest first.
+
+    Seven display columns plus ``id`` and a ``position`` in the chosen order
+    (nulls last, ties by id).
+    """
+    cur = current(spark, base_dir, ["time", "place", "mag", "depth", "latitude", "longitude"])
+    rows = FL.filter_ranges(cur).withColumn("energy_tnt", C.energy_tnt("mag"))
+    return R.with_position(rows, R.sort_order(by, ascending)).select("position", "id", *EXPLORER_VIEW_COLUMNS)
+
+
+EXPLORER_VIEW_SQL = f"""WITH {CURRENT_CATALOG_CTE}
+SELECT row_number() OVER (ORDER BY time DESC NULLS LAST, id) AS position, id, time, place, mag, depth,
+       latitude, longitude, {ENERGY_TNT_SQL} AS energy_tnt
+FROM cur WHERE mag IS NOT NULL AND depth IS NOT NULL"""
