@@ -80,10 +80,12 @@ def _spread(lines: DataFrame) -> DataFrame:
     otherwise be parsed by a single task. Inputs with enough partitions are
     left as they are, so large inputs pay no extra shuffle.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        partitions = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep their input partitioning
+        return lines
+    return lines.repartition(cores) if partitions < cores else lines
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
