@@ -64,7 +64,7 @@ def _typed(name: str, raw: str):
     return False, None
 
 
-def reference_ingest(rows):
+def plain_ingest(rows):
     """(typed rows, quarantine rows) for ``(file_id, line_no, line)`` input rows."""
     files: dict[int, dict[int, str]] = defaultdict(dict)
     for file_id, line_no, line in rows:

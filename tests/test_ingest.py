@@ -13,7 +13,7 @@ from seismic_spark.schema import CSV_HEADER
 from seismic_spark.sources import feed_csv as FC
 from seismic_spark.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 from tests.compare import normalised_rows, spark_rows
-from tests.feed_reference import reference_ingest
+from tests.plain_feed_parser import plain_ingest
 
 LINES = "file_id BIGINT, line_no INT, line STRING"
 
@@ -46,9 +46,9 @@ def _made_up_lines():
     ]
 
 
-def test_typing_matches_the_plain_python_reference(spark):
+def test_typing_matches_the_plain_python_parser(spark):
     rows = _made_up_lines()
-    typed, rejected = reference_ingest(rows)
+    typed, rejected = plain_ingest(rows)
     parsed = FC.parse_feed_lines(spark.createDataFrame(rows, LINES))
     assert normalised_rows(spark_rows(FC.typed_records(parsed))) == normalised_rows(typed)
     assert normalised_rows(spark_rows(FC.rejected_records(parsed))) == normalised_rows(rejected)
@@ -64,10 +64,10 @@ def test_typing_matches_the_plain_python_reference(spark):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_ingest_of_the_feed_files_matches_the_reference(spark, data_root, scale, tmp_out):
+def test_ingest_of_the_feed_files_matches_the_plain_parser(spark, data_root, scale, tmp_out):
     path = f"{data_root}/{scale}/feed_csv.parquet"
     rows = duckdb.sql(f"SELECT file_id, line_no, line FROM '{path}'").fetchall()
-    typed, rejected = reference_ingest(rows)
+    typed, rejected = plain_ingest(rows)
     target = FC.ingest_target(tmp_out)
     assert FC.ingest_feed(spark.read.parquet(path), target) is not None
     assert normalised_rows(spark_rows(FC.read_typed(spark, target))) == normalised_rows(typed)
