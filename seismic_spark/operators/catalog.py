@@ -67,26 +67,23 @@ def merge_state(feed: DataFrame) -> DataFrame:
     """Mergeable per-id state of a feed: latest version, first sighting, versions.
 
     The state has one row per id with the catalog columns of the latest
-    version, ``version_seen`` (when the kept copy of that version was
+    version (its first-fetched copy), ``version_seen`` (when that copy was
     fetched), ``first_seen`` (earliest ``fetched_at`` of the id) and
-    ``updates``, the sorted distinct ``updated`` values. Rows are first
-    collapsed per ``(id, updated)`` with a map-side partial aggregate, so the
-    array holds one entry per distinct version, never one per copy.
+    ``updates``, the sorted distinct ``updated`` values. One aggregate per id:
+    the distinct-version set is combined on the map side, so repeated copies
+    of a version never travel through the shuffle.
     """
     payload = [c for c in CSV_HEADER_COLUMNS if c not in ("id", "updated")]
-    per_version = feed.groupBy("id", "updated").agg(
-        F.min("fetched_at").alias("version_seen"),
-        F.min_by(F.struct(*payload), F.col("fetched_at")).alias("_v"),
-    )
+    order = F.struct(F.col("updated"), (-F.unix_micros("fetched_at")).alias("_first"))
+    latest = F.struct("updated", *payload, F.col("fetched_at").alias("version_seen"))
     return (
-        per_version.groupBy("id")
+        feed.groupBy("id")
         .agg(
-            F.max_by(F.struct("_v", "version_seen"), F.col("updated")).alias("_latest"),
-            F.max("updated").alias("updated"),
-            F.min("version_seen").alias("first_seen"),
-            F.sort_array(F.collect_list("updated")).alias("updates"),
+            F.max_by(latest, order).alias("_v"),
+            F.min("fetched_at").alias("first_seen"),
+            F.array_sort(F.collect_set("updated")).alias("updates"),
         )
-        .select("id", "updated", "_latest._v.*", "_latest.version_seen", "first_seen", "updates")
+        .select("id", "_v.*", "first_seen", "updates")
     )
 
 
