@@ -134,3 +134,51 @@ def test_merge_is_order_and_repeat_independent(spark, tmp_out):
     assert normalised_rows(spark_rows(a)) == normalised_rows(spark_rows(b))
     got = {r.id: (r.mag, r.versions, r.first_seen.hour) for r in a.collect()}
     assert got == {"id1": (3.2, 2, 2), "id2": (None, 1, 1)}
+
+
+def test_blank_and_header_only_csv_files_read_as_empty(spark, tmp_out):
+    import os
+
+    schema = "position BIGINT, id STRING"
+    os.makedirs(f"{tmp_out}/blank")
+    open(f"{tmp_out}/blank/part-0.csv", "w").close()
+    os.makedirs(f"{tmp_out}/header")
+    with open(f"{tmp_out}/header/part-0.csv", "w") as fh:
+        fh.write("position,id\n")
+    assert read_catalog_csv(spark, f"{tmp_out}/blank", schema).count() == 0
+    assert read_catalog_csv(spark, f"{tmp_out}/header", schema).count() == 0
+
+
+def test_validation_counts_every_check(spark):
+    from seismic_spark.operators.validation import CHECKS, feed_validation
+
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    base = _row(1, 1, 2, 3.0)
+    rows = [
+        base,
+        base,  # an exact repeat
+        _row(1, 1, 30, 3.0),  # the same version fetched again, a day later
+        _row(1, 5, 6, float("nan")),  # a revision with NaN magnitude
+        _row(2, 0, 1, None),
+    ]
+    late = list(_row(3, -2, 1, 2.0))
+    late[1] = t0 + dt.timedelta(hours=1)  # updated before time
+    late[2], late[3], late[4], late[13] = None, 200.0, 0.0, "   "
+    rows.append(tuple(late))
+    got = {r.check: r.value for r in feed_validation(_feed(spark, rows)).collect()}
+    assert set(got) == set(CHECKS)
+    # Four distinct (id, updated) versions among six rows; a null latitude with
+    # longitude 200 is both missing and out of range.
+    assert got == {
+        "rows": 6, "repeated_rows": 1, "repeated_versions": 2, "revised_ids": 1, "mag_missing": 2,
+        "coords_missing": 1, "coords_out_of_range": 1, "depth_missing": 0, "depth_outside_0_700": 1,
+        "place_missing": 1, "late_rows": 1, "updated_before_time": 1,
+    }
+
+
+def test_parse_time_sets_unreadable_text_to_null(spark):
+    from seismic_spark.operators.enrich import parse_time
+
+    df = spark.createDataFrame([("2025-01-02T03:04:05.678Z",), ("oops",), (None,)], "time STRING")
+    got = [r.time for r in parse_time(df).collect()]
+    assert got == [dt.datetime(2025, 1, 2, 3, 4, 5, 678000), None, None]
