@@ -21,9 +21,14 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
+    sc = _context(spark)
+    return sc.getCheckpointDir() if sc is not None else None
+
+
+def _context(spark: SparkSession):
     try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
+        return spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
         return None
 
 
@@ -39,18 +44,18 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """
     base = _configured_checkpoint_dir(spark)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        sc = _context(spark)
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, S3, ...) before running jobs that write tables"
             )
-        app = spark.sparkContext.applicationId
+        app = sc.applicationId
         base = _LOCAL_WORK_DIRS.get(app)
         if base is None:
             base = tempfile.mkdtemp(prefix="seismic-work-")
             _LOCAL_WORK_DIRS[app] = base
-            spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
+            sc.setCheckpointDir(os.path.join(base, "rdd"))
     return "/".join([base.rstrip("/"), *parts]) if parts else base
 
 
