@@ -12,9 +12,9 @@ batch rerun of the daily statistics.
 The hour-level watermark is computed inside each micro-batch from the hours
 it holds plus the carried maximum, so the result does not depend on how the
 trigger groups hours into micro-batches. State carried between batches is one
-timestamp and the ids counted within the watermark horizon; an id is evicted
-once its origin time falls behind the watermark, after which any copy of it
-is late anyway (versions of an event share its origin time).
+timestamp and the ids already counted; a batch consults only ids whose origin
+day is not behind its watermark, because any copy of an older id is late
+anyway (versions of an event share its origin time).
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from seismic_spark.functions.columns import energy_tnt, nan_to_null
 from seismic_spark.streaming.batches import BatchLog
 from seismic_spark.streaming.feed import start_foreach_batch
 
-_SEEN = "id STRING, time TIMESTAMP"
+_SEEN_STORED = "id STRING, batch_id BIGINT, day DATE"
 _CLOCK = "max_time TIMESTAMP"
 _PARTIALS = (
     "date DATE, n BIGINT, n_mag BIGINT, sum_mag DOUBLE, max_mag DOUBLE, energy_tnt DOUBLE, batch_id BIGINT"
@@ -41,12 +41,27 @@ def _lateness(lateness: str):
 
 
 def process_daily_batch(batch: DataFrame, batch_id: int, root: str, lateness: str = "1 day") -> None:
-    """Fold one micro-batch of feed rows into the daily partial aggregates."""
+    """Fold one micro-batch of feed rows into the daily partial aggregates.
+
+    State between batches is the carried maximum origin time (one row per
+    batch) and the ids already counted, stored as each batch's additions
+    partitioned by origin day. A batch reads only the counted ids of earlier
+    committed batches on days at or after its starting watermark, so state
+    reads follow the live window and nothing is rewritten.
+    """
     spark = batch.sparkSession
     log = BatchLog(root)
     prev = log.last_before(spark, batch_id)
-    seen = log.read_batch(spark, "seen", prev, _SEEN)
     clock = log.read_batch(spark, "clock", prev, _CLOCK)
+    carried = clock.agg(F.max("max_time").alias("carried"))
+    start_wm = carried.select((F.col("carried") - _lateness(lateness)).alias("_wm"))
+    seen = (
+        log.read_committed(spark, "seen", _SEEN_STORED)
+        .filter(F.col("batch_id") < batch_id)
+        .crossJoin(F.broadcast(start_wm))
+        .filter(F.col("_wm").isNull() | (F.col("day") >= F.to_date("_wm")))
+        .select("id")
+    )
 
     rows = batch.select(
         "id",
@@ -60,7 +75,6 @@ def process_daily_batch(batch: DataFrame, batch_id: int, root: str, lateness: st
         # One row per arrival hour in this batch: small, ordered by hour.
         hours = rows.groupBy("arrival_hour").agg(F.max("time").alias("hour_max"))
         before = Window.orderBy("arrival_hour").rowsBetween(Window.unboundedPreceding, -1)
-        carried = clock.agg(F.max("max_time").alias("carried"))
         hour_wm = hours.crossJoin(carried).select(
             "arrival_hour",
             (
@@ -74,32 +88,25 @@ def process_daily_batch(batch: DataFrame, batch_id: int, root: str, lateness: st
             F.min_by(F.struct("time", "mag"), F.struct("arrival_hour", "updated", "fetched_at")).alias("_r")
         ).select("id", "_r.time", "_r.mag")
         new = first.join(seen, "id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-
-        partials = new.groupBy(F.to_date("time").alias("date")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count("mag").alias("n_mag"),
-            F.sum("mag").alias("sum_mag"),
-            F.max("mag").alias("max_mag"),
-            F.sum(energy_tnt("mag")).alias("energy_tnt"),
-        )
-        log.write(partials, "partials", batch_id)
-
-        new_clock = hours.select("hour_max").unionByName(
-            clock.select(F.col("max_time").alias("hour_max"))
-        ).agg(F.max("hour_max").alias("max_time"))
-        log.write(new_clock, "clock", batch_id)
-        horizon = spark.read.schema(_CLOCK).parquet(log.batch_path("clock", batch_id)).select(
-            (F.col("max_time") - _lateness(lateness)).alias("_wm")
-        )
-        still_open = (
-            seen.unionByName(new.select("id", "time"))
-            .crossJoin(F.broadcast(horizon))
-            .filter(F.col("_wm").isNull() | (F.col("time") > F.col("_wm")))
-            .select("id", "time")
-        )
-        log.write(still_open, "seen", batch_id)
-        new.unpersist()
-        log.commit(spark, batch_id)
+        try:
+            partials = new.groupBy(F.to_date("time").alias("date")).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.count("mag").alias("n_mag"),
+                F.sum("mag").alias("sum_mag"),
+                F.max("mag").alias("max_mag"),
+                F.sum(energy_tnt("mag")).alias("energy_tnt"),
+            )
+            log.write(partials, "partials", batch_id)
+            new.select("id", F.to_date("time").alias("day")).write.mode("overwrite").partitionBy("day").parquet(
+                log.batch_path("seen", batch_id)
+            )
+            new_clock = hours.select("hour_max").unionByName(
+                clock.select(F.col("max_time").alias("hour_max"))
+            ).agg(F.max("hour_max").alias("max_time"))
+            log.write(new_clock, "clock", batch_id)
+            log.commit(spark, batch_id)
+        finally:
+            new.unpersist()
     finally:
         rows.unpersist()
 
