@@ -14,7 +14,10 @@ it holds plus the carried maximum, so the result does not depend on how the
 trigger groups hours into micro-batches. State carried between batches is one
 timestamp and the ids counted within the watermark horizon; an id is evicted
 once its origin time falls behind the watermark, after which any copy of it
-is late anyway (versions of an event share its origin time).
+is late anyway (versions of an event share its origin time). Each batch
+writes the live id set as one snapshot folder: its size is bounded by the
+events of one lateness window, and reading state never lists the history of
+the stream.
 """
 
 from __future__ import annotations
