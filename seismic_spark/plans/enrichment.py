@@ -124,9 +124,12 @@ def enrich_catalog_table(cur: DataFrame, path: str) -> DataFrame:
     """Write the current catalog with every derived column as Parquet at ``path``.
 
     The table is partitioned by ``year`` and ``month`` so date-bounded reads
-    prune whole folders. Returns the written table, read back.
+    prune whole folders. Rows are range-partitioned on (year, month, id)
+    first, so each task writes one contiguous slice: files stay few and large,
+    and a busy month is still split across tasks. Returns the written table,
+    read back.
     """
-    enriched = E.enrich(cur)
+    enriched = E.enrich(cur).repartitionByRange("year", "month", "id")
     enriched.write.mode("errorifexists").partitionBy("year", "month").parquet(path)
     return cur.sparkSession.read.parquet(path)
 
