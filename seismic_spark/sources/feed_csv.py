@@ -16,6 +16,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,21 +75,6 @@ def _typed_value(name: str, raw: Column) -> tuple[Column, Column]:
     return F.when(~empty, raw), F.lit(False)
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Round-robin lines over the cores when the input has fewer partitions.
-
-    Typing is CPU-bound; a table stored as one large row group would
-    otherwise be parsed by a single task. Inputs with enough partitions are
-    left as they are, so large inputs pay no extra shuffle.
-    """
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        partitions = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep their input partitioning
-        return lines
-    return lines.repartition(cores) if partitions < cores else lines
-
-
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Classify every record line: typed columns plus ``failed_column`` (null when valid).
 
@@ -95,7 +82,6 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     Fields are split and unquoted once, then typed, then checked, each step
     its own projection.
     """
-    lines = _spread(lines)
     is_first = F.col("line_no") == 1
     stripped = lines.select(
         "file_id", "line_no", strip_line(F.col("line"), is_first).alias("line")
@@ -170,10 +156,11 @@ class IngestPaths:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path`` (resolving it runs no job)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
@@ -191,13 +178,14 @@ def ingest_feed(lines: DataFrame, target: IngestPaths) -> str | None:
     if _exists(spark, target.ledger):
         ledger = spark.read.parquet(target.ledger).select("file_id")
         lines = lines.join(ledger, "file_id", "left_anti")
-    files = lines.select("file_id").distinct()
+    files = lines.select("file_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     summary = files.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.bit_xor(F.xxhash64("file_id")), F.lit(0)).alias("h"),
         F.min("file_id").alias("lo"),
     ).first()
     if summary is None or summary["n"] == 0:
+        files.unpersist()
         return None
     run_id = f"{summary['lo']}-{summary['n']}-{summary['h'] & 0xFFFFFFFFFFFF:012x}"
 
@@ -223,6 +211,7 @@ def ingest_feed(lines: DataFrame, target: IngestPaths) -> str | None:
     finally:
         parsed.unpersist()
     files.withColumn("ingest_run", F.lit(run_id)).write.mode("append").parquet(target.ledger)
+    files.unpersist()
     return run_id
 
 
