@@ -54,11 +54,20 @@ def filter_dates(df: DataFrame, start: dt.date | str, end: dt.date | str, time:
     """Keep ``start`` 00:00 UTC up to, not including, the midnight after ``end``.
 
     Adjacent ranges never share an event. The bounds are timestamp literals,
-    so Parquet row groups outside them are skipped at the scan.
+    so Parquet row groups outside them are skipped at the scan, and on a table
+    partitioned by ``year`` and ``month`` (such as the enriched catalog) the
+    months outside the range are pruned.
     """
-    lo = dt.datetime.combine(_as_date(start), dt.time(0), tzinfo=dt.timezone.utc)
-    hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
-    return df.filter((F.col(time) >= F.lit(lo)) & (F.col(time) < F.lit(hi)))
+    first, last = _as_date(start), _as_date(end)
+    lo = dt.datetime.combine(first, dt.time(0), tzinfo=dt.timezone.utc)
+    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+    cond = (F.col(time) >= F.lit(lo)) & (F.col(time) < F.lit(hi))
+    if {"year", "month"} <= set(df.columns):
+        # A table partitioned by calendar month: bound the partition columns
+        # too, so whole month folders outside the range are never listed.
+        ym = F.col("year") * 100 + F.col("month")
+        cond = cond & ym.between(first.year * 100 + first.month, last.year * 100 + last.month)
+    return df.filter(cond)
 
 
 def filter_magnitude(df: DataFrame, lo: float = 4.0, hi: float = 9.0) -> DataFrame:

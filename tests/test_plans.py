@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from seismic_spark.operators import alerts as AL
 from seismic_spark.operators import spatial as SP
+from seismic_spark.operators.filters import filter_dates
 from seismic_spark.plans import activity, selection, spatial
+from seismic_spark.plans.common import current
+from seismic_spark.plans.enrichment import enrich_catalog_table
 
 
 def _plan(df) -> str:
@@ -114,3 +117,13 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_date_filter_prunes_month_partitions(spark, small, tmp_out):
+    table = enrich_catalog_table(current(spark, small, ["time", "latitude", "longitude", "mag", "depth"]),
+                                 f"{tmp_out}/enriched")
+    march = filter_dates(table, "2025-03-01", "2025-03-31")
+    plan = _all_plans(march)
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    expected = table.filter((F.col("year") == 2025) & (F.col("month") == 3)).count()
+    assert march.count() == expected > 0
