@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismic_spark.operators.sizing import broadcast_if_small
+from seismic_spark.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from seismic_spark.schema import (
     CSV_HEADER,
     CSV_HEADER_COLUMNS,
@@ -75,12 +75,13 @@ def _typed_value(name: str, raw: Column) -> tuple[Column, Column]:
     return F.when(~empty, raw), F.lit(False)
 
 
-def parse_feed_lines(lines: DataFrame) -> DataFrame:
+def parse_feed_lines(lines: DataFrame, file_count: int | None = None) -> DataFrame:
     """Classify every record line: typed columns plus ``failed_column`` (null when valid).
 
     Blank-header files contribute nothing; empty record lines are skipped.
     Fields are split and unquoted once, then typed, then checked, each step
-    its own projection.
+    its own projection. ``file_count``, when the caller knows it, bounds the
+    header table for the broadcast decision without another scan.
     """
     is_first = F.col("line_no") == 1
     stripped = lines.select(
@@ -90,7 +91,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         "file_id", F.col("line").alias("_header")
     )
     records = stripped.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = records.join(broadcast_if_small(headers), "file_id", "left").filter(
+    if file_count is None:
+        headers = broadcast_if_small(headers)
+    elif file_count <= DEFAULT_BROADCAST_ROWS:
+        headers = F.broadcast(headers)
+    joined = records.join(headers, "file_id", "left").filter(
         F.col("_header").isNull() | (F.col("_header") != "")
     )
     split = joined.select(
@@ -189,7 +194,7 @@ def ingest_feed(lines: DataFrame, target: IngestPaths) -> str | None:
         return None
     run_id = f"{summary['lo']}-{summary['n']}-{summary['h'] & 0xFFFFFFFFFFFF:012x}"
 
-    parsed = parse_feed_lines(lines).persist()
+    parsed = parse_feed_lines(lines, file_count=summary["n"]).persist()
     try:
         writer_opts = {"partitionOverwriteMode": "dynamic"}
         (
