@@ -145,3 +145,25 @@ def test_filters_stay_lazy_on_the_stream(spark, tmp_out):
     land(spark, ARRIVALS[0], f"{tmp_out}/landing", 0)
     stream = feed_stream(spark, f"{tmp_out}/landing")
     assert stream.isStreaming and stream.filter(F.col("mag") > 1).isStreaming
+
+
+def test_replayed_alert_batch_neither_repeats_nor_loses_alerts(spark, tmp_out):
+    sites = spark.createDataFrame([(1, 10.0, 20.5)], "site_id BIGINT, lat DOUBLE, lon DOUBLE")
+    root = f"{tmp_out}/alerts"
+    first = spark.createDataFrame([row("a", 0, 1, 5.5)], FEED)
+    second = spark.createDataFrame([row("a", 0, 2, 6.0, updated_h=2), row("b", 1, 2, 6.5)], FEED)
+    AL.process_alert_batch(first, 0, sites, root)
+    AL.process_alert_batch(second, 1, sites, root)
+    before = sorted(spark_rows(AL.read_alerts(spark, root)))
+    AL.process_alert_batch(second, 1, sites, root)  # the restart re-runs the last batch
+    after = sorted(spark_rows(AL.read_alerts(spark, root)))
+    assert after == before and [r[0] for r in after] == ["a", "b"]
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, tmp_out):
+    table = f"{tmp_out}/catalog"
+    batch = spark.createDataFrame([row("a", 0, 1, 3.0, updated_h=1), row("a", 0, 2, 3.5, updated_h=2)], FEED)
+    UP.process_upsert_batch(batch, 0, table)
+    before = normalised_rows(spark_rows(UP.read_current_catalog(spark, table)))
+    UP.process_upsert_batch(batch, 0, table)
+    assert normalised_rows(spark_rows(UP.read_current_catalog(spark, table))) == before
