@@ -125,5 +125,7 @@ def test_date_filter_prunes_month_partitions(spark, small, tmp_out):
     march = filter_dates(table, "2025-03-01", "2025-03-31")
     plan = _all_plans(march)
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and all("GreaterThanOrEqual(time" in line and "LessThan(time" in line for line in pushed)
     expected = table.filter((F.col("year") == 2025) & (F.col("month") == 3)).count()
     assert march.count() == expected > 0
