@@ -82,6 +82,7 @@ def round_half_even(c: ColumnOrName, digits: int = 1) -> Column:
 
 
 def magnitude_category(mag: ColumnOrName = "mag") -> Column:
+    """Six left-closed magnitude bands cut at 2, 4, 5, 6 and 7; null for a null magnitude."""
     mag = _col(mag)
     expr = None
     for upper, label in MAGNITUDE_BANDS:
@@ -90,6 +91,7 @@ def magnitude_category(mag: ColumnOrName = "mag") -> Column:
 
 
 def damage_level(mag: ColumnOrName = "mag") -> Column:
+    """Six left-closed potential-impact bands cut at 3, 4, 5, 6 and 7; null for a null magnitude."""
     mag = _col(mag)
     expr = None
     for upper, label in DAMAGE_BANDS:
@@ -98,6 +100,7 @@ def damage_level(mag: ColumnOrName = "mag") -> Column:
 
 
 def depth_category(depth: ColumnOrName = "depth") -> Column:
+    """Right-closed depth bands (0, 70], (70, 300], (300, 700] km; null outside them."""
     depth = _col(depth)
     expr = None
     for lower, upper, label in DEPTH_BANDS:
@@ -107,6 +110,7 @@ def depth_category(depth: ColumnOrName = "depth") -> Column:
 
 
 def energy_joules(mag: ColumnOrName = "mag") -> Column:
+    """Seismic energy in joules, 10^(1.5 M + 4.8)."""
     return F.pow(F.lit(10.0), F.lit(ENERGY_SLOPE) * _col(mag) + F.lit(ENERGY_OFFSET))
 
 
@@ -116,6 +120,7 @@ def energy_tnt(mag: ColumnOrName = "mag") -> Column:
 
 
 def tsunami_flag(mag: ColumnOrName = "mag", depth: ColumnOrName = "depth") -> Column:
+    """1 when magnitude is at least 6.5 and depth at most 100 km, else 0 (also on nulls)."""
     cond = (_col(mag) >= TSUNAMI_MIN_MAG) & (_col(depth) <= TSUNAMI_MAX_DEPTH_KM)
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
@@ -157,6 +162,7 @@ def flat_km(dlat: ColumnOrName, dlon: ColumnOrName, site_lat: ColumnOrName) -> C
 
 
 def warning_seconds(km: ColumnOrName) -> Column:
+    """S-minus-P warning time in seconds for a distance in km."""
     km = _col(km)
     return km / F.lit(P_WAVE_KM_S) - km / F.lit(S_WAVE_KM_S)
 

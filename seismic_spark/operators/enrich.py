@@ -18,6 +18,7 @@ def parse_time(df: DataFrame, column: str = "time") -> DataFrame:
 
 
 def calendar_columns(time: str = "time") -> dict:
+    """UTC calendar expressions of ``time`` keyed by output column name."""
     t = F.col(time)
     return {
         "date": F.to_date(t),
@@ -47,6 +48,7 @@ def with_rounded_coords(df: DataFrame) -> DataFrame:
 
 
 def with_magnitude_category(df: DataFrame, mag: str = "mag") -> DataFrame:
+    """Add ``magnitude_category`` (six left-closed bands)."""
     return df.withColumn("magnitude_category", C.magnitude_category(mag))
 
 
@@ -56,18 +58,22 @@ def with_energy(df: DataFrame, mag: str = "mag") -> DataFrame:
 
 
 def with_tsunami_flag(df: DataFrame) -> DataFrame:
+    """Add ``tsunami_potential`` (strong and shallow events)."""
     return df.withColumn("tsunami_potential", C.tsunami_flag("mag", "depth"))
 
 
 def with_depth_category(df: DataFrame) -> DataFrame:
+    """Add ``depth_category`` (right-closed bands; null outside them)."""
     return df.withColumn("depth_category", C.depth_category("depth"))
 
 
 def with_description(df: DataFrame) -> DataFrame:
+    """Add the readable ``description`` label of each event."""
     return df.withColumn("description", C.description("place", "mag", "time"))
 
 
 def with_damage_level(df: DataFrame, mag: str = "mag") -> DataFrame:
+    """Add ``damage_level``, the potential-impact band of a magnitude."""
     return df.withColumn("damage_level", C.damage_level(mag))
 
 

@@ -19,6 +19,7 @@ from seismic_spark.plans.enrichment import DEPTH_CATEGORY_SQL
 
 
 def catalog_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline totals: events, mean and largest magnitude, total energy in kilotons of TNT."""
     cur = current(spark, base_dir, ["mag"])
     return S.overview(cur)
 
@@ -29,6 +30,7 @@ FROM cur"""
 
 
 def location_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per 0.1 degree cell, for density maps."""
     cur = current(spark, base_dir, ["latitude", "longitude"])
     return S.location_density(cur)
 
@@ -40,6 +42,7 @@ FROM cur WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL"""
 
 
 def place_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per exact place text: events of known magnitude, mean and largest magnitude, latest time."""
     cur = current(spark, base_dir, ["mag", "time", "place"])
     return S.place_stats(cur)
 
@@ -50,6 +53,7 @@ FROM cur WHERE place IS NOT NULL GROUP BY place"""
 
 
 def daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC date: events, mean and largest magnitude, energy in tons of TNT."""
     cur = current(spark, base_dir, ["time", "mag"])
     return TM.daily_stats(cur)
 
@@ -61,6 +65,7 @@ FROM cur GROUP BY 1"""
 
 
 def daily_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily event counts with the mean over each date row and the two before it."""
     cur = current(spark, base_dir, ["time"])
     daily = cur.groupBy(F.to_date("time").alias("date")).agg(F.count(F.lit(1)).alias("count"))
     return TM.daily_moving_average(daily).select("date", "count", "count_ma3")
@@ -73,6 +78,7 @@ FROM d"""
 
 
 def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and mean magnitude per UTC hour of day."""
     cur = current(spark, base_dir, ["time", "mag"])
     return TM.hourly_profile(cur)
 
@@ -82,6 +88,7 @@ SELECT CAST(hour(time) AS INT) AS hour, count(*) AS count, avg(mag) AS avg_magni
 
 
 def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and mean magnitude per weekday, Monday first."""
     cur = current(spark, base_dir, ["time", "mag"])
     return TM.weekday_profile(cur)
 
@@ -93,6 +100,7 @@ FROM cur GROUP BY 1, 2 ORDER BY 1"""
 
 
 def magnitude_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per magnitude bin of a round width (about fifty bins) with the overall mean."""
     cur = current(spark, base_dir, ["mag"])
     return S.magnitude_histogram(cur)
 
@@ -112,6 +120,7 @@ GROUP BY 1"""
 
 
 def magnitude_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, share and rank of each magnitude band."""
     cur = current(spark, base_dir, ["mag"])
     return S.magnitude_mix(cur).select("magnitude_category", "count", "share", "rank")
 
@@ -124,6 +133,7 @@ FROM c"""
 
 
 def depth_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of each depth band, depths outside them as a null band."""
     cur = current(spark, base_dir, ["depth"])
     return S.depth_mix(cur).select("depth_category", "count", "share")
 
@@ -134,6 +144,7 @@ SELECT depth_category, count, count / sum(count) OVER () AS share FROM c"""
 
 
 def tsunami_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and percentage of events flagged for tsunami potential."""
     cur = current(spark, base_dir, ["mag", "depth"])
     return S.tsunami_summary(cur)
 
@@ -176,6 +187,7 @@ SELECT *, avg(count) OVER (ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT RO
 
 
 def catalog_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Magnitude and depth bounds, size, and whether hazard and model analyses have enough rows."""
     cur = current(spark, base_dir, ["mag", "depth"])
     return S.catalog_profile(cur)
 
@@ -188,6 +200,7 @@ FROM cur"""
 
 
 def depth_magnitude_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line of magnitude on depth, evaluated at the depth extremes."""
     cur = current(spark, base_dir, ["mag", "depth"])
     return ST.depth_magnitude_trend(cur)
 
@@ -204,11 +217,13 @@ FROM f"""
 
 
 def depth_magnitude_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of depth and magnitude, its two-sided p-value and 5% verdict."""
     cur = current(spark, base_dir, ["mag", "depth"])
     return ST.depth_magnitude_correlation(cur)
 
 
 def regional_activity_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and largest magnitude per region preset and magnitude band, in one pass."""
     cur = current(spark, base_dir, ["mag", "latitude", "longitude"])
     return S.regional_activity_matrix(cur)
 

@@ -44,5 +44,6 @@ def current(spark: SparkSession, base_dir: str, columns: Iterable[str]) -> DataF
 
 
 def table(spark: SparkSession, base_dir: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """UTC session, then ``<base_dir>/<name>.parquet`` restricted to ``columns``."""
     ensure_utc(spark)
     return read_table(spark, base_dir, name, columns)

@@ -45,6 +45,7 @@ FROM cur"""
 
 
 def magnitude_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's magnitude band."""
     cur = current(spark, base_dir, ["mag"])
     return E.with_magnitude_category(cur).select("id", "magnitude_category")
 
@@ -54,6 +55,7 @@ SELECT id, {MAG_CATEGORY_SQL} AS magnitude_category FROM cur"""
 
 
 def energy_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's energy in joules and in tons of TNT."""
     cur = current(spark, base_dir, ["mag"])
     return E.with_energy(cur).select("id", "energy_joules", "energy_tnt")
 
@@ -63,6 +65,7 @@ SELECT id, pow(10, 1.5e0 * mag + 4.8e0) AS energy_joules, {ENERGY_TNT_SQL} AS en
 
 
 def tsunami_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's tsunami-potential flag."""
     cur = current(spark, base_dir, ["mag", "depth"])
     return E.with_tsunami_flag(cur).select("id", "tsunami_potential")
 
@@ -73,6 +76,7 @@ FROM cur"""
 
 
 def depth_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's depth band (null outside the bands)."""
     cur = current(spark, base_dir, ["depth"])
     return E.with_depth_category(cur).select("id", "depth_category")
 
@@ -101,6 +105,7 @@ SELECT id, {DESCRIPTION_SQL} AS description FROM cur WHERE mag IS NOT NULL"""
 
 
 def damage_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's potential-impact band."""
     cur = current(spark, base_dir, ["mag"])
     return E.with_damage_level(cur).select("id", "damage_level")
 

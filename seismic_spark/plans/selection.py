@@ -27,6 +27,7 @@ WHERE time >= TIMESTAMP '2025-03-01 00:00:00' AND time < TIMESTAMP '2025-04-01 0
 
 
 def filter_magnitude_range(spark: SparkSession, base_dir: str, lo: float = 4.0, hi: float = 9.0) -> DataFrame:
+    """Events with magnitude in an inclusive range, by default 4 to 9."""
     cur = current(spark, base_dir, ["mag"])
     return FL.filter_magnitude(cur, lo, hi).select("id", "mag")
 
@@ -109,6 +110,7 @@ SELECT row_number() OVER (ORDER BY depth ASC NULLS LAST, id) AS position, id, de
 
 
 def strongest_events(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` largest magnitudes, newer events first on ties, ranked from 1."""
     cur = current(spark, base_dir, ["mag", "time"])
     return R.strongest_events(cur, k).select("rank", "id", "mag", "time")
 

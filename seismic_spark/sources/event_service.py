@@ -100,6 +100,7 @@ def parse_service_csv(text: str) -> list[tuple]:
 
 
 class TimeSlice(InputPartition):
+    """One half-open time slice; one input partition of the read."""
     def __init__(self, start: str, end: str):
         super().__init__((start, end))
         self.start = start
@@ -107,6 +108,7 @@ class TimeSlice(InputPartition):
 
 
 class EventServiceReader(DataSourceReader):
+    """Plans time slices on the driver and fetches them on executors."""
     def __init__(self, options: dict, transport: Transport | None = None):
         self.options = options
         self.transport = transport

@@ -53,6 +53,7 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """Strip a field's outer quotes and read doubled quotes as one."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -131,10 +132,12 @@ def parse_feed_lines(lines: DataFrame, file_count: int | None = None) -> DataFra
 
 
 def typed_records(parsed: DataFrame) -> DataFrame:
+    """The valid records of parsed lines with the catalog columns."""
     return parsed.filter(F.col("failed_column").isNull()).select(*TYPED_COLUMNS)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
+    """The rejected records of parsed lines with their first failing column."""
     return parsed.filter(F.col("failed_column").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
@@ -244,4 +247,5 @@ def read_quarantine(spark: SparkSession, target: IngestPaths) -> DataFrame:
 
 
 def ingest_target(root: str) -> IngestPaths:
+    """Ingest folders (typed, quarantine, ledger) under ``root``."""
     return IngestPaths(root.rstrip(os.sep))

@@ -10,6 +10,7 @@ from seismic_spark.operators.catalog import current_catalog
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -36,6 +36,7 @@ ALERT_SCHEMA = (
 def process_alert_batch(
     batch: DataFrame, batch_id: int, sites: DataFrame, root: str, min_mag: float = 5.0, max_km: float = 500.0
 ) -> None:
+    """Emit the alerts of one micro-batch and record its alerted ids."""
     spark = batch.sparkSession
     log = BatchLog(root)
     # Ids alerted by earlier committed batches; each batch stores only its own.

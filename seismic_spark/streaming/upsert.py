@@ -23,12 +23,14 @@ UPSERT_COLUMNS = [
 
 
 def process_upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Merge one micro-batch into the stored current catalog (idempotent)."""
     merge_feed_into_catalog(batch, table_path)
 
 
 def start_catalog_upsert(
     stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Start the upsert stream; the table lives at ``table_path``."""
     return start_foreach_batch(
         stream, lambda df, batch_id: process_upsert_batch(df, batch_id, table_path), checkpoint, available_now
     )
