@@ -11,24 +11,32 @@ from seismic_spark.session import fresh_dir
 from seismic_spark.sources import feed_csv as FC
 
 
-def ingest_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type the raw downloaded files; malformed records go to quarantine.
+def _ingest_twice(spark: SparkSession, base_dir: str) -> FC.IngestPaths:
+    """Ingest the feed files into a new target, then rerun the ingest.
 
-    Runs an ingest into a new target folder and returns the committed typed
-    records. Rerunning the ingest on the same files adds nothing.
+    The rerun must find no new file; it is part of the job so that the ledger
+    is exercised on every run.
     """
     lines = table(spark, base_dir, "feed_csv", ["file_id", "line_no", "line"])
     target = FC.ingest_target(fresh_dir(spark, "feed_ingest"))
     FC.ingest_feed(lines, target)
-    return FC.read_typed(spark, target)
+    if FC.ingest_feed(lines, target) is not None:
+        raise RuntimeError("a rerun of the ingest found files the ledger had not recorded")
+    return target
+
+
+def ingest_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type the raw downloaded files; malformed records go to quarantine.
+
+    Runs an ingest (and its no-op rerun) into a new target folder and returns
+    the committed typed records.
+    """
+    return FC.read_typed(spark, _ingest_twice(spark, base_dir))
 
 
 def quarantine_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw record line that cannot be typed, with its first failing column."""
-    lines = table(spark, base_dir, "feed_csv", ["file_id", "line_no", "line"])
-    target = FC.ingest_target(fresh_dir(spark, "feed_ingest"))
-    FC.ingest_feed(lines, target)
-    return FC.read_quarantine(spark, target)
+    return FC.read_quarantine(spark, _ingest_twice(spark, base_dir))
 
 
 def feed_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
