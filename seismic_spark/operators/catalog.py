@@ -116,35 +116,47 @@ def current_from_state(state: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- stored current catalog
 #
-# The stored table is a sequence of immutable snapshots ``<path>/version=N``
-# plus a log ``<path>/_versions`` of committed version numbers. A merge reads
-# the latest committed snapshot, merges the new rows, writes the next
-# snapshot and then appends its number to the log. Because the merge is
-# idempotent, a merge replayed after a failure (or run twice) yields the same
-# table.
+# The stored table is a sequence of immutable snapshots
+# ``<path>/version=N/attempt=<id>`` plus a log ``<path>/_versions`` of
+# committed (version, attempt) pairs. A merge reads the latest committed
+# snapshot, merges the new rows, writes the next version under a new attempt
+# folder and then appends it to the log. A merge that failed before its log
+# entry leaves an attempt that is never read; nothing is overwritten or
+# deleted. Because the merge is idempotent, a merge replayed after a failure
+# (or run twice) yields the same table.
 
 
 def _versions_log(path: str) -> str:
     return f"{path.rstrip('/')}/_versions"
 
 
-def latest_version(spark, path: str) -> int | None:
-    """Number of the latest committed snapshot, or None for a new table."""
+def _snapshot_path(path: str, version: int, attempt: str) -> str:
+    return f"{path.rstrip('/')}/version={version}/attempt={attempt}"
+
+
+def latest_version(spark, path: str) -> tuple[int, str] | None:
+    """``(version, attempt)`` of the latest committed snapshot, or None for a new table."""
     from pyspark.errors import AnalysisException
 
     try:
         log = spark.read.parquet(_versions_log(path))
     except AnalysisException:
         return None
-    return log.agg(F.max("version")).first()[0]
+    row = (
+        log.groupBy("version")
+        .agg(F.min("attempt").alias("attempt"))
+        .agg(F.max("version").alias("version"), F.max_by("attempt", "version").alias("attempt"))
+        .first()
+    )
+    return None if row is None or row["version"] is None else (row["version"], row["attempt"])
 
 
-def read_catalog_state(spark, path: str, version: int | None = None) -> DataFrame:
+def read_catalog_state(spark, path: str, version: tuple[int, str] | None = None) -> DataFrame:
     """A committed snapshot of the stored catalog (the latest by default)."""
-    v = latest_version(spark, path) if version is None else version
-    if v is None:
+    ref = latest_version(spark, path) if version is None else version
+    if ref is None:
         raise FileNotFoundError(f"no committed catalog at {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/version={v}")
+    return spark.read.parquet(_snapshot_path(path, *ref))
 
 
 def merge_feed_into_catalog(feed: DataFrame, path: str) -> int:
@@ -153,11 +165,16 @@ def merge_feed_into_catalog(feed: DataFrame, path: str) -> int:
     An older version never replaces a newer one, and merging the same rows in
     any order, batching or number of times gives the same table.
     """
+    import uuid
+
     spark = feed.sparkSession
     previous = latest_version(spark, path)
     incoming = merge_state(feed)
     merged = incoming if previous is None else merge_states(read_catalog_state(spark, path, previous), incoming)
-    version = (previous or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
-    spark.createDataFrame([(version,)], "version INT").write.mode("append").parquet(_versions_log(path))
+    version = (previous[0] if previous else 0) + 1
+    attempt = "a" + uuid.uuid4().hex[:16]
+    merged.write.mode("errorifexists").parquet(_snapshot_path(path, version, attempt))
+    spark.createDataFrame([(version, attempt)], "version INT, attempt STRING").write.mode("append").parquet(
+        _versions_log(path)
+    )
     return version

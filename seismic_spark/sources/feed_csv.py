@@ -14,6 +14,7 @@ gathering a file into one task.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -175,12 +176,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def ingest_feed(lines: DataFrame, target: IngestPaths) -> str | None:
     """Ingest the files of ``lines`` that the ledger has not seen; returns the run id.
 
-    Each run writes typed and quarantined rows into partitions named by a run
-    id derived from the set of new file ids, then appends those file ids to
-    the ledger, which commits the run. A run that failed before its ledger
-    append is retried with the same id and overwrites its partial partitions;
-    readers see only ledgered runs. Files already in the ledger are skipped,
-    so rerunning an ingest adds nothing.
+    Each run writes typed and quarantined rows into new partitions named by a
+    run id derived from the set of new file ids and by an attempt id, then
+    appends those file ids, with the run and attempt, to the ledger, which
+    commits the run. A run that failed before its ledger append leaves an
+    attempt that readers never see; the retry writes a new attempt. Files
+    already in the ledger are skipped, so rerunning an ingest adds nothing.
+    Nothing is overwritten or deleted.
     """
     spark = lines.sparkSession
     if _exists(spark, target.ledger):
@@ -195,30 +197,27 @@ def ingest_feed(lines: DataFrame, target: IngestPaths) -> str | None:
     if summary is None or summary["n"] == 0:
         files.unpersist()
         return None
-    run_id = f"{summary['lo']}-{summary['n']}-{summary['h'] & 0xFFFFFFFFFFFF:012x}"
+    run_id = f"r{summary['lo']}-{summary['n']}-{summary['h'] & 0xFFFFFFFFFFFF:012x}"
+    attempt = "a" + uuid.uuid4().hex[:16]
 
     parsed = parse_feed_lines(lines, file_count=summary["n"]).persist()
     try:
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        (
-            typed_records(parsed)
-            .withColumn("ingest_run", F.lit(run_id))
-            .write.mode("overwrite")
-            .options(**writer_opts)
-            .partitionBy("ingest_run")
-            .parquet(target.typed)
-        )
-        (
-            rejected_records(parsed)
-            .withColumn("ingest_run", F.lit(run_id))
-            .write.mode("overwrite")
-            .options(**writer_opts)
-            .partitionBy("ingest_run")
-            .parquet(target.quarantine)
-        )
+        for rows, path in ((typed_records(parsed), target.typed), (rejected_records(parsed), target.quarantine)):
+            (
+                rows.withColumn("ingest_run", F.lit(run_id))
+                .withColumn("attempt", F.lit(attempt))
+                .write.mode("append")
+                .partitionBy("ingest_run", "attempt")
+                .parquet(path)
+            )
     finally:
         parsed.unpersist()
-    files.withColumn("ingest_run", F.lit(run_id)).write.mode("append").parquet(target.ledger)
+    (
+        files.withColumn("ingest_run", F.lit(run_id))
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .parquet(target.ledger)
+    )
     files.unpersist()
     return run_id
 
@@ -226,8 +225,12 @@ def ingest_feed(lines: DataFrame, target: IngestPaths) -> str | None:
 def _committed(spark: SparkSession, path: str, ledger: str, columns: list[str], schema: str) -> DataFrame:
     if not _exists(spark, path) or not _exists(spark, ledger):
         return spark.createDataFrame([], schema)
-    runs = spark.read.parquet(ledger).select("ingest_run").distinct()
-    return spark.read.parquet(path).join(F.broadcast(runs), "ingest_run", "left_semi").select(*columns)
+    runs = spark.read.parquet(ledger).select("ingest_run", "attempt").distinct()
+    return (
+        spark.read.parquet(path)
+        .join(F.broadcast(runs), ["ingest_run", "attempt"], "left_semi")
+        .select(*columns)
+    )
 
 
 def read_typed(spark: SparkSession, target: IngestPaths) -> DataFrame:

@@ -6,9 +6,9 @@ threshold, coordinates known), taken in arrival order (earliest
 Each alert lists every monitored site within ``max_km`` with distance,
 warning time and status, and carries the ``fetched_at`` of the alerting row.
 
-The output is append-only: batch ``N`` writes its alerts under its own folder
-and commits; a replayed batch overwrites its own folder, so a restart neither
-repeats nor loses alerts. The state is the set of ids that have alerted,
+The output is append-only: each attempt at batch ``N`` writes its alerts
+under its own folder and commits; readers see one committed attempt per
+batch, so a restart neither repeats nor loses alerts. The state is the set of ids that have alerted,
 stored as each batch's additions. It is kept without expiry because a late
 revision of an old event must still be suppressed; it holds only significant
 events.
@@ -29,7 +29,7 @@ from seismic_spark.streaming.feed import start_foreach_batch
 _ALERTED = "id STRING"
 ALERT_SCHEMA = (
     "id STRING, site_id BIGINT, distance_km DOUBLE, warning_s DOUBLE, status STRING, "
-    "fetched_at TIMESTAMP, batch_id BIGINT"
+    "fetched_at TIMESTAMP, batch_id BIGINT, attempt STRING"
 )
 
 
@@ -40,7 +40,7 @@ def process_alert_batch(
     spark = batch.sparkSession
     log = BatchLog(root)
     # Ids alerted by earlier committed batches; each batch stores only its own.
-    alerted = log.read_committed(spark, "alerted", _ALERTED + ", batch_id BIGINT").filter(
+    alerted = log.read_committed(spark, "alerted", _ALERTED + ", batch_id BIGINT, attempt STRING").filter(
         F.col("batch_id") < batch_id
     ).select("id")
 

@@ -35,7 +35,8 @@ from seismic_spark.streaming.feed import start_foreach_batch
 _SEEN = "id STRING, time TIMESTAMP"
 _CLOCK = "max_time TIMESTAMP"
 _PARTIALS = (
-    "date DATE, n BIGINT, n_mag BIGINT, sum_mag DOUBLE, max_mag DOUBLE, energy_tnt DOUBLE, batch_id BIGINT"
+    "date DATE, n BIGINT, n_mag BIGINT, sum_mag DOUBLE, max_mag DOUBLE, energy_tnt DOUBLE, "
+    "batch_id BIGINT, attempt STRING"
 )
 
 
@@ -128,6 +129,6 @@ def start_daily_stats(
 
 
 def write_daily_table(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Materialise the current daily statistics as a Parquet table at ``path``."""
-    read_daily_stats(spark, root).write.mode("overwrite").parquet(path)
+    """Materialise the current daily statistics as a new Parquet table at ``path``."""
+    read_daily_stats(spark, root).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
