@@ -78,32 +78,33 @@ def process_daily_batch(batch: DataFrame, batch_id: int, root: str, lateness: st
             F.min_by(F.struct("time", "mag"), F.struct("arrival_hour", "updated", "fetched_at")).alias("_r")
         ).select("id", "_r.time", "_r.mag")
         new = first.join(seen, "id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-
-        partials = new.groupBy(F.to_date("time").alias("date")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count("mag").alias("n_mag"),
-            F.sum("mag").alias("sum_mag"),
-            F.max("mag").alias("max_mag"),
-            F.sum(energy_tnt("mag")).alias("energy_tnt"),
-        )
-        log.write(partials, "partials", batch_id)
-
-        new_clock = hours.select("hour_max").unionByName(
-            clock.select(F.col("max_time").alias("hour_max"))
-        ).agg(F.max("hour_max").alias("max_time"))
-        log.write(new_clock, "clock", batch_id)
-        horizon = spark.read.schema(_CLOCK).parquet(log.batch_path("clock", batch_id)).select(
-            (F.col("max_time") - _lateness(lateness)).alias("_wm")
-        )
-        still_open = (
-            seen.unionByName(new.select("id", "time"))
-            .crossJoin(F.broadcast(horizon))
-            .filter(F.col("_wm").isNull() | (F.col("time") > F.col("_wm")))
-            .select("id", "time")
-        )
-        log.write(still_open, "seen", batch_id)
-        new.unpersist()
-        log.commit(spark, batch_id)
+        try:
+            partials = new.groupBy(F.to_date("time").alias("date")).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.count("mag").alias("n_mag"),
+                F.sum("mag").alias("sum_mag"),
+                F.max("mag").alias("max_mag"),
+                F.sum(energy_tnt("mag")).alias("energy_tnt"),
+            )
+            log.write(partials, "partials", batch_id)
+
+            new_clock = hours.select("hour_max").unionByName(
+                clock.select(F.col("max_time").alias("hour_max"))
+            ).agg(F.max("hour_max").alias("max_time"))
+            log.write(new_clock, "clock", batch_id)
+            horizon = spark.read.schema(_CLOCK).parquet(log.batch_path("clock", batch_id)).select(
+                (F.col("max_time") - _lateness(lateness)).alias("_wm")
+            )
+            still_open = (
+                seen.unionByName(new.select("id", "time"))
+                .crossJoin(F.broadcast(horizon))
+                .filter(F.col("_wm").isNull() | (F.col("time") > F.col("_wm")))
+                .select("id", "time")
+            )
+            log.write(still_open, "seen", batch_id)
+            log.commit(spark, batch_id)
+        finally:
+            new.unpersist()
     finally:
         rows.unpersist()
 
