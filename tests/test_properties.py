@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
+import io
 from fractions import Fraction
 
 import numpy as np
@@ -11,7 +14,11 @@ from pyspark.sql import functions as F
 
 from seismic_spark.functions.columns import round_half_even
 from seismic_spark.operators.spatial import _axis_index
-from seismic_spark.operators.summaries import histogram_width
+from seismic_spark.operators.summaries import histogram_width, magnitude_histogram
+from seismic_spark.schema import CSV_HEADER, CSV_HEADER_COLUMNS
+from seismic_spark.sources import feed_csv as FC
+from tests.compare import normalised_rows
+from tests.plain_feed_parser import plain_ingest
 
 finite = st.floats(min_value=-200, max_value=200, allow_nan=False, allow_infinity=False)
 
@@ -63,8 +70,6 @@ def test_histogram_width_and_bins_are_exact(spark, hundredths):
     df = spark.createDataFrame([(lo, hi)], "lo DOUBLE, hi DOUBLE")
     width = df.select(histogram_width(F.col("lo"), F.col("hi")).alias("w")).first().w
     assert abs(width - _width(lo, hi)) <= 1e-12 * width
-    from seismic_spark.operators.summaries import magnitude_histogram
-
     rows = spark.createDataFrame([(m,) for m in mags], "mag DOUBLE")
     got = {r.bin: r["count"] for r in magnitude_histogram(rows).collect()}
     w = Fraction(round(width * 1e6), 10**6)
@@ -73,3 +78,42 @@ def test_histogram_width_and_bins_are_exact(spark, hundredths):
         b = int(Fraction(round(m * 1e6), 10**6) // w)
         want[b] = want.get(b, 0) + 1
     assert got == want
+
+
+# Made-up field values for generated feed lines, including awkward text.
+_text = st.text(alphabet=st.sampled_from(list('ab ,"\'ÅØǢ-.1')), max_size=12)
+_number = st.one_of(
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False).map(repr),
+    st.sampled_from(["", "NaN", "abc", "1e3", ".5", "-0", "1.2.3"]),
+)
+_integer = st.one_of(st.integers(min_value=-1000, max_value=10**6).map(str), st.sampled_from(["", "1.0", "x"]))
+_instant = st.one_of(
+    st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2030, 1, 1)).map(
+        lambda t: t.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+    ),
+    st.sampled_from(["oops", "2025-02-30T00:00:00Z", "2025-01-01 00:00:00"]),
+)
+
+
+def _field(name):
+    if name in ("time", "updated"):
+        return _instant
+    if name in ("nst", "magNst"):
+        return _integer
+    if name in ("magType", "net", "id", "place", "type", "status", "locationSource", "magSource"):
+        return _text
+    return _number
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(*[_field(c) for c in CSV_HEADER_COLUMNS]), min_size=1, max_size=12))
+def test_feed_typing_matches_the_plain_parser_on_generated_lines(spark, records):
+    lines = [(1, 1, CSV_HEADER)]
+    for i, rec in enumerate(records):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(rec)
+        lines.append((1, i + 2, buf.getvalue()))
+    typed, rejected = plain_ingest(lines)
+    parsed = FC.parse_feed_lines(spark.createDataFrame(lines, "file_id BIGINT, line_no INT, line STRING"))
+    assert normalised_rows([tuple(r) for r in FC.typed_records(parsed).collect()], 12) == normalised_rows(typed, 12)
+    assert normalised_rows([tuple(r) for r in FC.rejected_records(parsed).collect()]) == normalised_rows(rejected)
