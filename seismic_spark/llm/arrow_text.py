@@ -118,9 +118,14 @@ def rolling_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit number for each byte, always the same for equal bytes."""
+    return _BYTE_VALUES[data]
+
+
 def byte_sums(data: np.ndarray) -> np.ndarray:
     """``rolling_sums`` of raw bytes."""
-    return rolling_sums(_BYTE_VALUES[data])
+    return rolling_sums(byte_values(data))
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:

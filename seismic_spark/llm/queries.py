@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismic_spark.llm import bpe, mixing, quality, secret_scan, simhash, token_files
+from seismic_spark.llm import bpe, html_text, mixing, quality, repeated_bytes, repeated_words, secret_scan, simhash, token_files, vector_search
 from seismic_spark.sources.tables import read_table
 
 
@@ -80,3 +80,34 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_source_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of each document in a training order that interleaves the sources by weight."""
     return mixing.mixed_slots(read_table(spark, base_dir, "documents", ["doc_id", "source", "text"]))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, base_dir, "pages", ["page_id", "url", "html"])
+    return html_text.with_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = vector_search.nearest(vectors, vectors.filter("id % 20 = 0"), k=20, relax=1.0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_without_repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without 50-word passages that an earlier document has."""
+    documents = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    return repeated_words.without_repeated_words(documents, length=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256")
+    )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without 200-byte strings that occur elsewhere too."""
+    documents = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    return repeated_bytes.without_repeated_bytes(documents, length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
