@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismic_spark.llm.anchors import segments
@@ -70,19 +70,15 @@ def repeated_ranges(
 
     rows = documents.select("_key", "text").mapInArrow(cut, "_key bigint, start bigint, windows bigint, anchor bigint, content bigint")
     rows = rows.select("_key", F.col("start").cast("int"), F.col("windows").cast("int"), "anchor", "content")
-    same = Window.partitionBy("anchor", "content")
-    rows = rows.select(
-        "*",
-        F.row_number().over(same.orderBy("_key", "start")).alias("_copy"),
-        F.count(F.lit(1)).over(same).alias("_copies"),
-        F.min("_key").over(same).alias("_first"),
-    )
-    anchor = Window.partitionBy("anchor")
-    rows = rows.withColumn("_differ", F.min("content").over(anchor) != F.max("content").over(anchor))
+    # Counted before they meet, so that a passage found everywhere is one row per task and not a crowd in one task.
+    same = rows.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("_copies"), F.min("_key").alias("_first"))
+    contents = same.groupBy("anchor").agg((F.min("content") != F.max("content")).alias("_differ"))
+    shared = same.join(contents, "anchor").filter("_differ OR _copies > 1")
+    rows = rows.join(shared, ["anchor", "content"])
     whole: Column = F.col("_key") > F.col("_first") if earlier_only else F.col("_copies") > 1
-    sent: Column = F.col("_differ") & (F.col("_key") == F.col("_first") if earlier_only else F.col("_copy") == 1)
-    rows = rows.filter(whole | sent).select("_key", F.struct("start", "windows", "anchor", whole.alias("whole"), sent.alias("sent")).alias("_segment"))
-    per_document = rows.groupBy("_key").agg(F.collect_list("_segment").alias("_segments"))
+    sent: Column = F.col("_differ") & (F.col("_key") == F.col("_first"))
+    segment = F.struct("start", "windows", "anchor", whole.alias("whole"), sent.alias("sent"))
+    per_document = rows.filter(whole | sent).groupBy("_key").agg(F.collect_list(segment.alias("_segment")).alias("_segments"))
 
     def send(batches):
         """The text of segments to compare; for segments that repeat as a whole no text but their range."""
@@ -109,7 +105,8 @@ def repeated_ranges(
                     )
 
     kind = "_key bigint, start int, windows int, anchor bigint, content binary"
-    dealt = documents.select("_key", "text").join(per_document, "_key").mapInArrow(send, kind)
+    # All columns go along: the same exchange of the texts then serves the caller's join too.
+    dealt = documents.join(per_document, "_key").mapInArrow(send, kind)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = dealt.repartition(parts, "anchor", F.when(F.length("content") == 0, F.col("_key"))).sortWithinPartitions("anchor")
 
