@@ -1,8 +1,8 @@
 """Encoding each distinct word of a text only once.
 
 Tokenizers that split texts at white space before they merge give a word the same
-tokens wherever it stands. Texts are therefore cut in front of single spaces, and only
-chunks not met before go through the tokenizer.
+tokens wherever it stands. Texts are therefore cut around single spaces, line feeds, commas
+and full stops, and only chunks not met before go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -22,17 +22,20 @@ from seismic_spark.llm.arrow_text import ragged
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(SPLIT_PATTERN)
 
-#: Where a cut in front of every space would tear a run of white space apart.
-_UNSAFE = re.compile(r"\s (?:\s|\Z)|\0")
+#: Where the cuts of ``cut`` would tear white space or signs apart that ``SPLIT`` keeps together.
+_UNSAFE = tuple(map(re.compile, (r"[^\S \n]", r"\s\s(?:\s|\Z)", r"[.,](?<=[\W_].)", r"\0")))
 
-MAX_KNOWN = 400_000
+MAX_KNOWN = 200_000
 
 TokenLists = tuple[np.ndarray, np.ndarray]
 
 
 def cut(text: str) -> list[str]:
     """Chunks of ``text`` at borders where ``SPLIT`` splits it too."""
-    return SPLIT.findall(text) if _UNSAFE.search(text) else text.replace(" ", "\0 ").split("\0")
+    if any(unsafe.search(text) for unsafe in _UNSAFE):
+        return SPLIT.findall(text)
+    text = text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace(",", "\0,").replace(".", "\0.")
+    return text.split("\0")
 
 
 class ChunkEncoder:
