@@ -51,8 +51,8 @@ TSUNAMI_MAX_DEPTH_KM = 100.0
 # Warning time: S-minus-P travel time difference at these wave speeds (km/s),
 # on a flat approximation with 111 km per degree.
 KM_PER_DEGREE = 111.0
-P_WAVE_KM_S = 3.5
-S_WAVE_KM_S = 6.0
+P_WAVE_KM_S = 6.0
+S_WAVE_KM_S = 3.5
 ALERT_DELIVERED_S = 3.0
 
 # Activity labels of nearby history by number of nearby events.
@@ -164,7 +164,7 @@ def flat_km(dlat: ColumnOrName, dlon: ColumnOrName, site_lat: ColumnOrName) -> C
 def warning_seconds(km: ColumnOrName) -> Column:
     """S-minus-P warning time in seconds for a distance in km."""
     km = _col(km)
-    return km / F.lit(P_WAVE_KM_S) - km / F.lit(S_WAVE_KM_S)
+    return km / F.lit(S_WAVE_KM_S) - km / F.lit(P_WAVE_KM_S)
 
 
 def alert_status(warning_s: ColumnOrName) -> Column:

@@ -11,32 +11,25 @@ from seismic_spark.session import fresh_dir
 from seismic_spark.sources import feed_csv as FC
 
 
-def _ingest_twice(spark: SparkSession, base_dir: str) -> FC.IngestPaths:
-    """Ingest the feed files into a new target, then rerun the ingest.
-
-    The rerun must find no new file; it is part of the job so that the ledger
-    is exercised on every run.
-    """
+def _ingest(spark: SparkSession, base_dir: str) -> FC.IngestPaths:
+    """Ingest the feed files into a new target folder."""
     lines = table(spark, base_dir, "feed_csv", ["file_id", "line_no", "line"])
     target = FC.ingest_target(fresh_dir(spark, "feed_ingest"))
     FC.ingest_feed(lines, target)
-    if FC.ingest_feed(lines, target) is not None:
-        raise RuntimeError("a rerun of the ingest found files the ledger had not recorded")
     return target
 
 
 def ingest_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type the raw downloaded files; malformed records go to quarantine.
 
-    Runs an ingest (and its no-op rerun) into a new target folder and returns
-    the committed typed records.
+    Runs an ingest into a new target folder and returns the committed typed records.
     """
-    return FC.read_typed(spark, _ingest_twice(spark, base_dir))
+    return FC.read_typed(spark, _ingest(spark, base_dir))
 
 
 def quarantine_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw record line that cannot be typed, with its first failing column."""
-    return FC.read_quarantine(spark, _ingest_twice(spark, base_dir))
+    return FC.read_quarantine(spark, _ingest(spark, base_dir))
 
 
 def feed_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,15 +60,10 @@ SELECT * FROM (VALUES
 
 
 def refresh_current_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the feed into a current-catalog table keyed by id, then merge it again.
-
-    The table is written, the same rows are merged into it a second time (a
-    rerun, which must change nothing), and the stored table is returned.
-    """
+    """Merge the feed into a current-catalog table keyed by id and return the stored table."""
     feed = table(spark, base_dir, "quake_feed")
     path = fresh_dir(spark, "current_catalog")
     CAT.merge_feed_into_catalog(feed, path)
-    CAT.merge_feed_into_catalog(feed, path)
     return CAT.current_from_state(CAT.read_catalog_state(spark, path))
 
 

@@ -47,6 +47,7 @@ SERVICE_COLUMNS = [
 _SQL_TYPES = {"ts": "TIMESTAMP", "f": "DOUBLE", "i": "INT", "s": "STRING"}
 SERVICE_SCHEMA = ", ".join(f"`{name}` {_SQL_TYPES[kind]}" for name, kind in SERVICE_COLUMNS)
 _MIN_SLICE = dt.timedelta(seconds=1)
+_MILLISECOND = dt.timedelta(milliseconds=1)
 
 
 def _instant(text: str) -> dt.datetime:
@@ -125,7 +126,16 @@ class EventServiceReader(DataSourceReader):
             t = nxt
         return slices
 
-    def _params(self, t0: dt.datetime, t1: dt.datetime, cap: int) -> dict:
+    def _boxes(self) -> list[tuple[str | None, str | None]]:
+        """Longitude bounds to ask for; a box across the antimeridian takes two requests."""
+        west, east = self.options.get("min_longitude"), self.options.get("max_longitude")
+        if west is not None and east is not None and float(west) > float(east):
+            return [(west, "180"), ("-180", east)]
+        return [(west, east)]
+
+    def _params(
+        self, t0: dt.datetime, t1: dt.datetime, box: tuple[str | None, str | None], cap: int, offset: int
+    ) -> dict:
         o = self.options
         return {
             "format": "csv",
@@ -135,10 +145,11 @@ class EventServiceReader(DataSourceReader):
             "maxmagnitude": o.get("max_magnitude"),
             "minlatitude": o.get("min_latitude"),
             "maxlatitude": o.get("max_latitude"),
-            "minlongitude": o.get("min_longitude"),
-            "maxlongitude": o.get("max_longitude"),
+            "minlongitude": box[0],
+            "maxlongitude": box[1],
             "orderby": "time",
-            "limit": cap + 1,
+            "limit": cap,
+            "offset": offset,
         }
 
     def _keep(self, row: tuple, t0: dt.datetime, t1: dt.datetime) -> bool:
@@ -175,16 +186,23 @@ class EventServiceReader(DataSourceReader):
                 return self.transport(o.get("url", ""), params)
             return http_transport(o["url"], params, timeout_s)
 
-        pending = [(_instant(partition.start), _instant(partition.end))]
+        start, end = _instant(partition.start), _instant(partition.end)
+        pending = [(start, end, box) for box in self._boxes()]
         while pending:
-            t0, t1 = pending.pop()
-            answer = parse_service_csv(fetch(self._params(t0, t1, cap)))
-            if len(answer) > cap and t1 - t0 > _MIN_SLICE:
-                # The answer may be cut at the cap: ask for each half instead.
-                middle = t0 + (t1 - t0) / 2
-                pending.extend([(middle, t1), (t0, middle)])
+            t0, t1, box = pending.pop()
+            answer = parse_service_csv(fetch(self._params(t0, t1, box, cap, 1)))
+            if len(answer) >= cap and t1 - t0 > _MIN_SLICE:
+                # The answer may be cut at the cap: ask for each half instead. Requests carry
+                # milliseconds, so the halves meet on a whole one.
+                middle = t0 + (t1 - t0) / 2 // _MILLISECOND * _MILLISECOND
+                pending.extend([(middle, t1, box), (t0, middle, box)])
                 continue
             yield from (r for r in answer if self._keep(r, t0, t1))
+            offset = 1
+            while len(answer) >= cap:  # too short to halve: page through it
+                offset += cap
+                answer = parse_service_csv(fetch(self._params(t0, t1, box, cap, offset)))
+                yield from (r for r in answer if self._keep(r, t0, t1))
 
 
 class EventServiceSource(DataSource):

@@ -31,8 +31,10 @@ from seismic_spark.schema import (
     TIMESTAMP_COLUMNS,
 )
 
-# One field: a quoted run (doubled quotes inside) or anything up to a comma.
-_FIELD_RE = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field: complete quoted runs and anything else but commas and quotes, in any order.
+_FIELD = r'(?:[^",]++|"[^"]*+")*+'
+_FIELD_RE = rf"(?:^|,)({_FIELD})"
+_LINE_RE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 _INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 _INTEGER_RE = r"^[+-]?\d+$"
@@ -49,14 +51,17 @@ def strip_line(line: Column, first: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw field texts of a CSV line (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(_FIELD_RE), 1)
+    """Raw field texts of a CSV line (quotes still on); none if a quote is left open."""
+    return F.when(line.rlike(_LINE_RE), F.regexp_extract_all(line, F.lit(_FIELD_RE), 1)).otherwise(
+        F.array().cast("array<string>")
+    )
 
 
 def unquote(field: Column) -> Column:
-    """Strip a field's outer quotes and read doubled quotes as one."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    """Strip a wholly quoted field's outer quotes and read doubled quotes as one."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    single = ~F.contains(F.replace(inner, F.lit('""'), F.lit("")), F.lit('"'))
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2) & single
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

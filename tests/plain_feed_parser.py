@@ -1,12 +1,11 @@
 """Plain-Python statement of feed typing, used to check the Spark ingest.
 
-It reads the lines with the standard ``csv`` module and applies the typing
+It reads the lines character by character and applies the typing
 rules one record at a time, so it shares no code with the Spark plan.
 """
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import re
 from collections import defaultdict
@@ -25,11 +24,21 @@ DECIMAL = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
 
 
 def _split(line: str) -> list[str] | None:
-    """Fields of one record, or None when the quoting is malformed."""
-    try:
-        return next(csv.reader([line], quotechar='"', doublequote=True, strict=True))
-    except csv.Error:
-        return None
+    """Fields of one record, cut at commas outside quotes, or None when a quote is left open."""
+    fields, quoted = [""], False
+    for character in line:
+        if character == "," and not quoted:
+            fields.append("")
+            continue
+        quoted ^= character == '"'
+        fields[-1] += character
+    return None if quoted else [_unquoted(f) for f in fields]
+
+
+def _unquoted(field: str) -> str:
+    inner = field[1:-1].replace('""', "")
+    whole = len(field) >= 2 and field[0] == field[-1] == '"' and '"' not in inner
+    return field[1:-1].replace('""', '"') if whole else field
 
 
 def _instant(s: str):

@@ -19,6 +19,7 @@ from seismic_spark.operators import temporal as TM
 from seismic_spark.operators.catalog import current_catalog
 from seismic_spark.operators.clustering import choose_k
 from seismic_spark.operators.models import time_ordered_folds
+from seismic_spark.sources import feed_csv as FC
 
 CATALOG = "id STRING, time TIMESTAMP, latitude DOUBLE, longitude DOUBLE, depth DOUBLE, mag DOUBLE, place STRING"
 UTC = dt.timezone.utc
@@ -269,3 +270,27 @@ def test_empty_catalog_summaries_do_not_fail(spark):
     assert S.filtered_summary(empty).first().first_date is None
     assert S.magnitude_histogram(empty).count() == 0
     assert ST.depth_magnitude_correlation(empty).first().r is None
+
+
+def test_more_offsets_and_centres_than_fit_one_array(spark):
+    events = catalog(spark, [ev(1), ev(2)])
+    offsets = spark.range(30).selectExpr("concat('s', id) AS name", "id / 100D AS dlat", "0D AS dlon")
+    plain = {tuple(r) for r in AL.offset_warning_times(events, offsets).collect()}
+    assert len(plain) == 60
+    assert {tuple(r) for r in AL.offset_warning_times(events, offsets, max_offsets=7).collect()} == plain
+    centres = spark.range(40).selectExpr("cast(id AS int) AS cluster", "id - 20D AS latitude", "id * 2D AS longitude")
+    nearest = {(r.id, r.cluster) for r in SP.nearest_centre(events, centres).collect()}
+    assert {(r.id, r.cluster) for r in SP.nearest_centre(events, centres, max_centres=9).collect()} == nearest
+
+
+def test_histogram_width_is_exact_on_decimal_ranges(spark):
+    row = spark.range(1).select(S.histogram_width(F.lit(1.65), F.lit(4.15)).alias("w")).first()
+    assert abs(row.w - 0.05) < 1e-12
+
+
+def test_commas_and_quotes_inside_fields(spark):
+    # Deliberately malformed lines, made up for the test.
+    lines = ['a,"b, ""c""",d', 'abc "x, y" z,1', '"ab"c,"",', '"abc,d', 'a,b"']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    rows = df.select("i", F.transform(FC.split_fields(F.col("line")), FC.unquote).alias("f")).collect()
+    assert {r.i: r.f for r in rows} == {0: ["a", 'b, "c"', "d"], 1: ['abc "x, y" z', "1"], 2: ['"ab"c', "", ""], 3: [], 4: []}

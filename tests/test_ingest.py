@@ -37,7 +37,8 @@ def _made_up_lines():
         (1, 7, "2025-01-01T00:00:00Z,1,2"),
         (1, 8, ""),
         (1, 9, _good(6, time="2025-02-30T00:00:00Z")),
-        (1, 10, _good(7, place='"junk"after')),
+        (1, 10, _good(7, place='"left open')),
+        (1, 11, _good(10, place='"quoted, then" not')),
         (2, 1, ""),
         (3, 1, CSV_HEADER),
         (4, 1, "time,lat,lon"),
