@@ -47,7 +47,7 @@ def _encoder(tokenizer_json: str) -> tuple[ChunkEncoder, int]:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((i for of_chunk in ids for i in of_chunk), np.int32, int(lengths.sum())), lengths
 
-    return ChunkEncoder(encode, max_known=400_000), tokenizer.get_vocab_size()
+    return ChunkEncoder(encode, max_known=800_000), tokenizer.get_vocab_size()
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
