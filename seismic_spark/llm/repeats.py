@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismic_spark.llm.anchors import segments
@@ -72,8 +72,9 @@ def repeated_ranges(
     rows = rows.select("_key", F.col("start").cast("int"), F.col("windows").cast("int"), "anchor", "content")
     # Counted before they meet, so that a passage found everywhere is one row per task and not a crowd in one task.
     same = rows.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("_copies"), F.min("_key").alias("_first"))
-    contents = same.groupBy("anchor").agg((F.min("content") != F.max("content")).alias("_differ"))
-    shared = same.join(contents, "anchor").filter("_differ OR _copies > 1")
+    anchor = Window.partitionBy("anchor")
+    differ = F.min("content").over(anchor) != F.max("content").over(anchor)
+    shared = same.withColumn("_differ", differ).filter("_differ OR _copies > 1")
     rows = rows.join(shared, ["anchor", "content"])
     whole: Column = F.col("_key") > F.col("_first") if earlier_only else F.col("_copies") > 1
     sent: Column = F.col("_differ") & (F.col("_key") == F.col("_first"))
