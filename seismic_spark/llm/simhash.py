@@ -102,8 +102,13 @@ def _first_shared_bit(difference: Column, distance: int) -> Column:
 
 
 def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
-    """Pairs ``src`` < ``dst`` of the distinct values in ``simhash`` that differ in at most ``distance`` bits."""
-    keyed = prints.select(F.col("simhash").alias("src"), F.explode(_variants(F.col("simhash"), distance)).alias("key"))
+    """Pairs ``src`` < ``dst`` of the distinct values in ``simhash`` that differ in at most ``distance`` bits.
+
+    The values are spread over all shuffle partitions first, as each one grows into 64 keys.
+    """
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.select("simhash").repartition(parts, F.xxhash64("simhash"))
+    keyed = spread.select(F.col("simhash").alias("src"), F.explode(_variants(F.col("simhash"), distance)).alias("key"))
     a = keyed.select("key.bit", "key.rest", "src")
     b = a.withColumnRenamed("src", "dst")
     difference = F.col("src").bitwiseXOR(F.col("dst"))
