@@ -10,9 +10,11 @@ no task ever holds all copies of one id.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismic_spark.functions.columns import nan_to_null
@@ -116,65 +118,71 @@ def current_from_state(state: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- stored current catalog
 #
-# The stored table is a sequence of immutable snapshots
-# ``<path>/version=N/attempt=<id>`` plus a log ``<path>/_versions`` of
-# committed (version, attempt) pairs. A merge reads the latest committed
-# snapshot, merges the new rows, writes the next version under a new attempt
-# folder and then appends it to the log. A merge that failed before its log
-# entry leaves an attempt that is never read; nothing is overwritten or
-# deleted. Because the merge is idempotent, a merge replayed after a failure
-# (or run twice) yields the same table.
+# The stored table is a set of merge states: each merge writes the state of the
+# rows that arrived as a part ``<path>/<part>`` and then commits it by an entry
+# ``<path>/_commits/commit=<part>``. Readers combine the live parts. Because
+# states combine in any order and any number of times, merges may run at once
+# or be replayed after a failure, and a part without a commit is never read.
+#
+# Full levels are combined into one part of the next level, whose commit names
+# the parts it replaces. So a row is rewritten once per level, and the number
+# of live parts grows with the logarithm of the number of merges. Nothing is
+# overwritten or deleted.
 
+PARTS_PER_LEVEL = 8
+_COMMIT = "part STRING, level INT, replaces ARRAY<STRING>"
 
-def _versions_log(path: str) -> str:
-    return f"{path.rstrip('/')}/_versions"
 
+def live_parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """``(level, part)`` of every committed part that no other replaces; empty for a new table."""
+    try:
+        log = spark.read.schema(_COMMIT).parquet(f"{path.rstrip('/')}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    replaced = log.select(F.explode("replaces").alias("part"))
+    return sorted((r["level"], r["part"]) for r in log.join(replaced, "part", "left_anti").collect())
 
-def _snapshot_path(path: str, version: int, attempt: str) -> str:
-    return f"{path.rstrip('/')}/version={version}/attempt={attempt}"
 
+def _read_parts(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
+    stored = spark.read.parquet(*[f"{path.rstrip('/')}/{part}" for part in parts])
+    return stored if len(parts) == 1 else merge_states(stored)
 
-def latest_version(spark, path: str) -> tuple[int, str] | None:
-    """``(version, attempt)`` of the latest committed snapshot, or None for a new table."""
-    from pyspark.errors import AnalysisException
 
-    try:
-        log = spark.read.parquet(_versions_log(path))
-    except AnalysisException:
-        return None
-    row = (
-        log.groupBy("version")
-        .agg(F.min("attempt").alias("attempt"))
-        .agg(F.max("version").alias("version"), F.max_by("attempt", "version").alias("attempt"))
-        .first()
-    )
-    return None if row is None or row["version"] is None else (row["version"], row["attempt"])
+def _commit_part(state: DataFrame, path: str, level: int, replaces: list[str]) -> None:
+    part = "p" + uuid.uuid4().hex
+    state.write.parquet(f"{path.rstrip('/')}/{part}")
+    entry = state.sparkSession.createDataFrame([(part, level, replaces)], _COMMIT)
+    # Each entry has a folder of its own, as writers that share one disturb each other.
+    entry.coalesce(1).write.parquet(f"{path.rstrip('/')}/_commits/commit={part}")
 
 
-def read_catalog_state(spark, path: str, version: tuple[int, str] | None = None) -> DataFrame:
-    """A committed snapshot of the stored catalog (the latest by default)."""
-    ref = latest_version(spark, path) if version is None else version
-    if ref is None:
+def read_catalog_state(spark: SparkSession, path: str) -> DataFrame:
+    """The stored catalog as of now, one row per id."""
+    parts = [part for _, part in live_parts(spark, path)]
+    if not parts:
         raise FileNotFoundError(f"no committed catalog at {path}")
-    return spark.read.parquet(_snapshot_path(path, *ref))
+    return _read_parts(spark, path, parts)
 
 
-def merge_feed_into_catalog(feed: DataFrame, path: str) -> int:
-    """Upsert feed rows into the stored current catalog at ``path``; returns the new version.
+def compact_catalog(spark: SparkSession, path: str) -> None:
+    """Combine the parts of every full level into one part of the next."""
+    level, live = 0, live_parts(spark, path)
+    while live and level <= live[-1][0]:
+        parts = [part for at, part in live if at == level]
+        if len(parts) >= PARTS_PER_LEVEL:
+            _commit_part(_read_parts(spark, path, parts), path, level + 1, parts)
+            live = live_parts(spark, path)
+        level += 1
+
+
+def merge_feed_into_catalog(feed: DataFrame, path: str) -> None:
+    """Upsert feed rows into the stored current catalog at ``path``.
 
     An older version never replaces a newer one, and merging the same rows in
-    any order, batching or number of times gives the same table.
+    any order, batching or number of times, also at once, gives the same table.
+    A merge writes as much as arrived, and now and then compacts earlier parts.
     """
-    import uuid
-
-    spark = feed.sparkSession
-    previous = latest_version(spark, path)
-    incoming = merge_state(feed)
-    merged = incoming if previous is None else merge_states(read_catalog_state(spark, path, previous), incoming)
-    version = (previous[0] if previous else 0) + 1
-    attempt = "a" + uuid.uuid4().hex[:16]
-    merged.write.mode("errorifexists").parquet(_snapshot_path(path, version, attempt))
-    spark.createDataFrame([(version, attempt)], "version INT, attempt STRING").write.mode("append").parquet(
-        _versions_log(path)
-    )
-    return version
+    _commit_part(merge_state(feed), path, 0, [])
+    compact_catalog(feed.sparkSession, path)

@@ -37,7 +37,7 @@ def start_catalog_upsert(
 
 
 def read_current_catalog(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored catalog's latest snapshot with the upsert's public columns."""
+    """The stored catalog with the upsert's public columns."""
     return current_from_state(read_catalog_state(spark, table_path)).select(
         *[F.col(c) for c in UPSERT_COLUMNS]
     )
