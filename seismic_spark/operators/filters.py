@@ -81,6 +81,35 @@ def filter_region(df: DataFrame, region: str | Box = "Worldwide") -> DataFrame:
     return df.filter(box.contains())
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The dates, magnitudes and region that an analysis covers; a part left out restricts nothing.
+
+    It applies to the current catalog, after each event's latest version is
+    chosen, so a revision that moves an event out of the selection removes it.
+    """
+
+    dates: tuple[dt.date | str, dt.date | str] | None = None
+    mag: tuple[float, float] | None = None
+    region: str | Box | None = None
+
+    def columns(self) -> list[str]:
+        """The columns that the restrictions read."""
+        needs = ((self.dates, ["time"]), (self.mag, ["mag"]), (self.region, ["latitude", "longitude"]))
+        return [column for part, columns in needs if part is not None for column in columns]
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """The selected events of ``df``."""
+        if self.dates is not None:
+            df = filter_dates(df, *self.dates)
+        if self.mag is not None:
+            df = filter_magnitude(df, *self.mag)
+        return df if self.region is None else filter_region(df, self.region)
+
+
+EVERYTHING = Selection()
+
+
 def filter_ranges(
     df: DataFrame,
     mag: tuple[float, float] | None = None,

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismic_spark.operators import filters as FL
 from seismic_spark.operators import stats as ST
 from seismic_spark.operators import summaries as S
 from seismic_spark.operators import temporal as TM
+from seismic_spark.operators.filters import EVERYTHING, Selection
 from seismic_spark.plans.common import (
     CURRENT_CATALOG_CTE,
     ENERGY_TNT_SQL,
@@ -17,10 +17,12 @@ from seismic_spark.plans.common import (
 )
 from seismic_spark.plans.enrichment import DEPTH_CATEGORY_SQL
 
+REPORTED = Selection(dates=("2025-01-01", "2025-12-31"), mag=(4.0, 9.0), region="Worldwide")
 
-def catalog_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def catalog_overview(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Headline totals: events, mean and largest magnitude, total energy in kilotons of TNT."""
-    cur = current(spark, base_dir, ["mag"])
+    cur = current(spark, base_dir, ["mag"], selection)
     return S.overview(cur)
 
 
@@ -29,9 +31,9 @@ SELECT count(*) AS n, avg(mag) AS avg_mag, max(mag) AS max_mag, sum({ENERGY_TNT_
 FROM cur"""
 
 
-def location_density(spark: SparkSession, base_dir: str) -> DataFrame:
+def location_density(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Events per 0.1 degree cell, for density maps."""
-    cur = current(spark, base_dir, ["latitude", "longitude"])
+    cur = current(spark, base_dir, ["latitude", "longitude"], selection)
     return S.location_density(cur)
 
 
@@ -41,9 +43,9 @@ SELECT round_even(latitude * 10, 0) / 10 + 0.0 AS lat_rounded,
 FROM cur WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL"""
 
 
-def place_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def place_stats(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per exact place text: events of known magnitude, mean and largest magnitude, latest time."""
-    cur = current(spark, base_dir, ["mag", "time", "place"])
+    cur = current(spark, base_dir, ["mag", "time", "place"], selection)
     return S.place_stats(cur)
 
 
@@ -52,9 +54,9 @@ SELECT place, count(mag) AS count, avg(mag) AS avg_mag, max(mag) AS max_mag, max
 FROM cur WHERE place IS NOT NULL GROUP BY place"""
 
 
-def daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_stats(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per UTC date: events, mean and largest magnitude, energy in tons of TNT."""
-    cur = current(spark, base_dir, ["time", "mag"])
+    cur = current(spark, base_dir, ["time", "mag"], selection)
     return TM.daily_stats(cur)
 
 
@@ -64,9 +66,9 @@ SELECT CAST(time AS DATE) AS date, count(*) AS count, avg(mag) AS avg_magnitude,
 FROM cur GROUP BY 1"""
 
 
-def daily_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_moving_average(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Daily event counts with the mean over each date row and the two before it."""
-    cur = current(spark, base_dir, ["time"])
+    cur = current(spark, base_dir, ["time"], selection)
     daily = cur.groupBy(F.to_date("time").alias("date")).agg(F.count(F.lit(1)).alias("count"))
     return TM.daily_moving_average(daily).select("date", "count", "count_ma3")
 
@@ -77,9 +79,9 @@ SELECT date, count, avg(count) OVER (ORDER BY date ROWS BETWEEN 2 PRECEDING AND
 FROM d"""
 
 
-def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def hourly_profile(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Events and mean magnitude per UTC hour of day."""
-    cur = current(spark, base_dir, ["time", "mag"])
+    cur = current(spark, base_dir, ["time", "mag"], selection)
     return TM.hourly_profile(cur)
 
 
@@ -87,9 +89,9 @@ HOURLY_PROFILE_SQL = f"""WITH {CURRENT_CATALOG_CTE}
 SELECT CAST(hour(time) AS INT) AS hour, count(*) AS count, avg(mag) AS avg_magnitude FROM cur GROUP BY 1"""
 
 
-def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def weekday_profile(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Events and mean magnitude per weekday, Monday first."""
-    cur = current(spark, base_dir, ["time", "mag"])
+    cur = current(spark, base_dir, ["time", "mag"], selection)
     return TM.weekday_profile(cur)
 
 
@@ -99,9 +101,9 @@ SELECT CAST(isodow(time) - 1 AS INT) AS dayofweek, dayname(time) AS weekday, cou
 FROM cur GROUP BY 1, 2 ORDER BY 1"""
 
 
-def magnitude_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+def magnitude_histogram(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Events per magnitude bin of a round width (about fifty bins) with the overall mean."""
-    cur = current(spark, base_dir, ["mag"])
+    cur = current(spark, base_dir, ["mag"], selection)
     return S.magnitude_histogram(cur)
 
 
@@ -119,9 +121,9 @@ FROM (SELECT CAST(round(mag * 1e6) AS BIGINT) AS a, CAST(round(width * 1e6) AS B
 GROUP BY 1"""
 
 
-def magnitude_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+def magnitude_mix(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Count, share and rank of each magnitude band."""
-    cur = current(spark, base_dir, ["mag"])
+    cur = current(spark, base_dir, ["mag"], selection)
     return S.magnitude_mix(cur).select("magnitude_category", "count", "share", "rank")
 
 
@@ -132,9 +134,9 @@ SELECT magnitude_category, count, count / sum(count) OVER () AS share,
 FROM c"""
 
 
-def depth_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+def depth_mix(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Count and share of each depth band, depths outside them as a null band."""
-    cur = current(spark, base_dir, ["depth"])
+    cur = current(spark, base_dir, ["depth"], selection)
     return S.depth_mix(cur).select("depth_category", "count", "share")
 
 
@@ -143,9 +145,9 @@ c AS (SELECT {DEPTH_CATEGORY_SQL} AS depth_category, count(*) AS count FROM cur
 SELECT depth_category, count, count / sum(count) OVER () AS share FROM c"""
 
 
-def tsunami_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def tsunami_summary(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Number and percentage of events flagged for tsunami potential."""
-    cur = current(spark, base_dir, ["mag", "depth"])
+    cur = current(spark, base_dir, ["mag", "depth"], selection)
     return S.tsunami_summary(cur)
 
 
@@ -155,23 +157,10 @@ SELECT CAST(count(*) FILTER (WHERE mag >= 6.5 AND depth <= 100) AS BIGINT) AS fl
 FROM cur"""
 
 
-def daily_activity_report(
-    spark: SparkSession,
-    base_dir: str,
-    start: str = "2025-01-01",
-    end: str = "2025-12-31",
-    mag: tuple[float, float] = (4.0, 9.0),
-    region: str = "Worldwide",
-) -> DataFrame:
-    """Daily activity of a selection with a three-row moving average of counts.
-
-    The selection (dates, magnitudes, region) applies to the current catalog,
-    after each event's latest version is chosen, so a revision that moves an
-    event out of the selection removes it.
-    """
-    cur = current(spark, base_dir, ["time", "mag", "latitude", "longitude"])
-    sel = FL.filter_region(FL.filter_magnitude(FL.filter_dates(cur, start, end), *mag), region)
-    daily = TM.daily_stats(sel)
+def daily_activity_report(spark: SparkSession, base_dir: str, selection: Selection = REPORTED) -> DataFrame:
+    """Daily activity of a selection with a three-row moving average of counts."""
+    cur = current(spark, base_dir, ["time", "mag"], selection)
+    daily = TM.daily_stats(cur)
     return TM.daily_moving_average(daily).select(
         "date", "count", "avg_magnitude", "max_magnitude", "energy_tnt", "count_ma3"
     )
@@ -186,9 +175,9 @@ d AS (SELECT CAST(time AS DATE) AS date, count(*) AS count, avg(mag) AS avg_magn
 SELECT *, avg(count) OVER (ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS count_ma3 FROM d"""
 
 
-def catalog_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def catalog_profile(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Magnitude and depth bounds, size, and whether hazard and model analyses have enough rows."""
-    cur = current(spark, base_dir, ["mag", "depth"])
+    cur = current(spark, base_dir, ["mag", "depth"], selection)
     return S.catalog_profile(cur)
 
 
@@ -199,9 +188,9 @@ SELECT count(*) AS n, min(mag) AS mag_min, max(mag) AS mag_max, min(depth) AS de
 FROM cur"""
 
 
-def depth_magnitude_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+def depth_magnitude_trend(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Least-squares line of magnitude on depth, evaluated at the depth extremes."""
-    cur = current(spark, base_dir, ["mag", "depth"])
+    cur = current(spark, base_dir, ["mag", "depth"], selection)
     return ST.depth_magnitude_trend(cur)
 
 
@@ -216,15 +205,15 @@ SELECT n, CASE WHEN n >= 2 AND vx > 0 THEN slope END AS slope,
 FROM f"""
 
 
-def depth_magnitude_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+def depth_magnitude_correlation(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Pearson correlation of depth and magnitude, its two-sided p-value and 5% verdict."""
-    cur = current(spark, base_dir, ["mag", "depth"])
+    cur = current(spark, base_dir, ["mag", "depth"], selection)
     return ST.depth_magnitude_correlation(cur)
 
 
-def regional_activity_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+def regional_activity_matrix(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Events and largest magnitude per region preset and magnitude band, in one pass."""
-    cur = current(spark, base_dir, ["mag", "latitude", "longitude"])
+    cur = current(spark, base_dir, ["mag", "latitude", "longitude"], selection)
     return S.regional_activity_matrix(cur)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seismic_spark.operators.filters import EVERYTHING, Selection
 from seismic_spark.session import ensure_utc
 from seismic_spark.sources.tables import read_current, read_table
 
@@ -37,10 +38,15 @@ MAG_CATEGORY_SQL = """CASE WHEN mag IS NULL THEN NULL
        WHEN mag < 7 THEN 'Major (6.0-7.0)' ELSE 'Great (7.0+)' END"""
 
 
-def current(spark: SparkSession, base_dir: str, columns: Iterable[str]) -> DataFrame:
-    """UTC session, then the current catalog restricted to ``columns``."""
+def current(
+    spark: SparkSession, base_dir: str, columns: Iterable[str], selection: Selection = EVERYTHING
+) -> DataFrame:
+    """UTC session, then the selected events of the current catalog.
+
+    Has ``columns`` and those that the selection reads.
+    """
     ensure_utc(spark)
-    return read_current(spark, base_dir, columns)
+    return selection.apply(read_current(spark, base_dir, [*columns, *selection.columns()]))
 
 
 def table(spark: SparkSession, base_dir: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from seismic_spark.operators import alerts as AL
 from seismic_spark.operators import spatial as SP
+from seismic_spark.operators.filters import EVERYTHING, Selection
 from seismic_spark.plans.common import CURRENT_CATALOG_CTE, current, table
 
 
-def grid_cell_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+def grid_cell_assignment(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each event's cell on the 19 x 19 grid over the catalog's own extent."""
-    cur = current(spark, base_dir, ["latitude", "longitude"])
+    cur = current(spark, base_dir, ["latitude", "longitude"], selection)
     return SP.with_grid_cell(cur).select("id", "lat_idx", "lon_idx", "lat_bin", "lon_bin")
 
 
@@ -36,9 +37,9 @@ GRID_CELL_ASSIGNMENT_SQL = f"""WITH {CURRENT_CATALOG_CTE},
 SELECT id, lat_idx, lon_idx, lat_bin, lon_bin FROM cells"""
 
 
-def hazard_grid_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def hazard_grid_scores(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Occupied grid cells scored by count and mean magnitude against the busiest cell."""
-    cur = current(spark, base_dir, ["latitude", "longitude", "mag", "depth"])
+    cur = current(spark, base_dir, ["latitude", "longitude", "mag", "depth"], selection)
     return SP.hazard_score(SP.grid_stats(cur)).select(
         "lat_idx", "lon_idx", "lat_bin", "lon_bin", "count", "avg_mag", "max_mag", "avg_depth", "hazard_score"
     )
@@ -52,9 +53,9 @@ g AS (SELECT lat_idx, lon_idx, lat_bin, lon_bin, count(mag) AS count, avg(mag) A
 SELECT *, CASE WHEN max(count) OVER () > 0 THEN count * avg_mag / max(count) OVER () END AS hazard_score FROM g"""
 
 
-def nearby_event_pairs(spark: SparkSession, base_dir: str, radius: float = 5.0) -> DataFrame:
+def nearby_event_pairs(spark: SparkSession, base_dir: str, radius: float = 5.0, selection: Selection = EVERYTHING) -> DataFrame:
     """Every monitored site paired with every event within ``radius`` flat degrees."""
-    cur = current(spark, base_dir, ["latitude", "longitude", "mag"])
+    cur = current(spark, base_dir, ["latitude", "longitude", "mag"], selection)
     sites = table(spark, base_dir, "watch_sites", ["site_id", "lat", "lon"])
     return SP.nearby_pairs(cur, sites, radius).select("site_id", "id", "dist_to_point")
 
@@ -65,9 +66,9 @@ FROM watch_sites s, cur c
 WHERE sqrt((c.latitude - s.lat) ** 2 + (c.longitude - s.lon) ** 2) < 5"""
 
 
-def site_activity_report(spark: SparkSession, base_dir: str, radius: float = 5.0) -> DataFrame:
+def site_activity_report(spark: SparkSession, base_dir: str, radius: float = 5.0, selection: Selection = EVERYTHING) -> DataFrame:
     """Per monitored site: events within ``radius`` degrees, magnitudes and an activity label."""
-    cur = current(spark, base_dir, ["latitude", "longitude", "mag"])
+    cur = current(spark, base_dir, ["latitude", "longitude", "mag"], selection)
     sites = table(spark, base_dir, "watch_sites", ["site_id", "lat", "lon"])
     return SP.with_activity(SP.nearby_summary(cur, sites, radius)).select(
         "site_id", "count", "avg_mag", "max_mag", "activity"
@@ -85,9 +86,9 @@ a AS (SELECT s.site_id, count(c.id) AS count, avg(c.mag) AS avg_mag, max(c.mag)
 SELECT site_id, count, avg_mag, max_mag, {_ACTIVITY_SQL} AS activity FROM a"""
 
 
-def scenario_nearby_history(spark: SparkSession, base_dir: str, radius: float = 5.0) -> DataFrame:
+def scenario_nearby_history(spark: SparkSession, base_dir: str, radius: float = 5.0, selection: Selection = EVERYTHING) -> DataFrame:
     """Per hypothetical scenario: recorded events within ``radius`` degrees and an activity label."""
-    cur = current(spark, base_dir, ["latitude", "longitude", "mag"])
+    cur = current(spark, base_dir, ["latitude", "longitude", "mag"], selection)
     scen = table(spark, base_dir, "scenarios", ["scenario_id", "latitude", "longitude"]).dropDuplicates(
         ["scenario_id"]
     )
@@ -105,14 +106,14 @@ a AS (SELECT s.scenario_id, count(c.id) AS count, avg(c.mag) AS avg_mag, max(c.m
 SELECT scenario_id, count, avg_mag, max_mag, {_ACTIVITY_SQL} AS activity FROM a"""
 
 
-def _significant_with_coords(spark: SparkSession, base_dir: str, threshold: float = 5.0) -> DataFrame:
-    cur = current(spark, base_dir, ["latitude", "longitude", "mag"])
+def _significant_with_coords(spark: SparkSession, base_dir: str, selection: Selection, threshold: float = 5.0) -> DataFrame:
+    cur = current(spark, base_dir, ["latitude", "longitude", "mag"], selection)
     return cur.filter(F.col("mag") >= threshold)
 
 
-def site_alert_table(spark: SparkSession, base_dir: str, max_km: float = 500.0) -> DataFrame:
+def site_alert_table(spark: SparkSession, base_dir: str, max_km: float = 500.0, selection: Selection = EVERYTHING) -> DataFrame:
     """For each significant event and site within ``max_km``: distance, warning time, status."""
-    events = _significant_with_coords(spark, base_dir)
+    events = _significant_with_coords(spark, base_dir, selection)
     sites = table(spark, base_dir, "watch_sites", ["site_id", "lat", "lon"])
     return AL.site_alert_pairs(events, sites, max_km).select(
         "id", "site_id", "distance_km", "warning_s", "status"
@@ -138,9 +139,9 @@ k AS (SELECT id, site_id, round_even(km * 10, 0) / 10 + 0.0 AS distance_km,
 SELECT id, site_id, distance_km, warning_s, {_STATUS_SQL} AS status FROM k"""
 
 
-def site_significant_exposure(spark: SparkSession, base_dir: str, max_km: float = 500.0) -> DataFrame:
+def site_significant_exposure(spark: SparkSession, base_dir: str, max_km: float = 500.0, selection: Selection = EVERYTHING) -> DataFrame:
     """Per monitored site: significant events in range, delivered alerts, largest magnitude, nearest km."""
-    events = _significant_with_coords(spark, base_dir)
+    events = _significant_with_coords(spark, base_dir, selection)
     sites = table(spark, base_dir, "watch_sites", ["site_id", "lat", "lon"])
     return AL.site_exposure(AL.site_alert_pairs(events, sites, max_km), sites)
 
@@ -156,9 +157,9 @@ SELECT s.site_id, count(k.id) AS events, count(k.id) FILTER (WHERE k.warning_s >
 FROM watch_sites s LEFT JOIN k ON k.site_id = s.site_id GROUP BY s.site_id"""
 
 
-def offset_warning_times(spark: SparkSession, base_dir: str) -> DataFrame:
+def offset_warning_times(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """For every event: distance and warning time at each virtual offset site."""
-    cur = current(spark, base_dir, ["latitude", "longitude"])
+    cur = current(spark, base_dir, ["latitude", "longitude"], selection)
     offsets = table(spark, base_dir, "site_offsets", ["name", "dlat", "dlon"])
     return AL.offset_warning_times(cur, offsets)
 
@@ -172,9 +173,9 @@ k AS (SELECT id, name, round_even(km * 10, 0) / 10 + 0.0 AS distance_km,
 SELECT id, name, distance_km, warning_s, {_STATUS_SQL} AS status FROM k"""
 
 
-def cluster_profile_fixed_centres(spark: SparkSession, base_dir: str) -> DataFrame:
+def cluster_profile_fixed_centres(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Events assigned to the nearest given centre, profiled per centre."""
-    cur = current(spark, base_dir, ["latitude", "longitude", "mag"])
+    cur = current(spark, base_dir, ["latitude", "longitude", "mag"], selection)
     centres = table(spark, base_dir, "cluster_centres", ["cluster", "latitude", "longitude"])
     return SP.cluster_profile(SP.nearest_centre(cur, centres), centres)
 
