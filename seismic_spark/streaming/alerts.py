@@ -9,9 +9,9 @@ warning time and status, and carries the ``fetched_at`` of the alerting row.
 The output is append-only: each attempt at batch ``N`` writes its alerts
 under its own folder and commits; readers see one committed attempt per
 batch, so a restart neither repeats nor loses alerts. The state is the set of ids that have alerted,
-stored as each batch's additions. It is kept without expiry because a late
-revision of an old event must still be suppressed; it holds only significant
-events.
+stored as each batch's additions and, every ``WHOLE_SET_EVERY`` batches, as
+the whole set. It is kept without expiry because a late revision of an old
+event must still be suppressed; it holds only significant events.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from seismic_spark.operators.alerts import site_alert_pairs
 from seismic_spark.streaming.batches import BatchLog
 from seismic_spark.streaming.feed import start_foreach_batch
 
+WHOLE_SET_EVERY = 16  # batches
 _ALERTED = "id STRING"
 ALERT_SCHEMA = (
     "id STRING, site_id BIGINT, distance_km DOUBLE, warning_s DOUBLE, status STRING, "
@@ -33,16 +34,22 @@ ALERT_SCHEMA = (
 )
 
 
+def _alerted_before(spark: SparkSession, log: BatchLog, batch_id: int) -> DataFrame:
+    """Ids alerted before a batch: the last whole set and the additions since, whatever the stream's age."""
+    whole = (batch_id - 1) // WHOLE_SET_EVERY * WHOLE_SET_EVERY
+    since = log.committed(spark).filter(F.col("batch_id").between(whole, batch_id - 1)).collect()
+    if not since:
+        return spark.createDataFrame([], _ALERTED)
+    return spark.read.schema(_ALERTED).parquet(*(log.batch_path("alerted", r.batch_id, r.attempt) for r in since))
+
+
 def process_alert_batch(
     batch: DataFrame, batch_id: int, sites: DataFrame, root: str, min_mag: float = 5.0, max_km: float = 500.0
 ) -> None:
     """Emit the alerts of one micro-batch and record its alerted ids."""
     spark = batch.sparkSession
     log = BatchLog(root)
-    # Ids alerted by earlier committed batches; each batch stores only its own.
-    alerted = log.read_committed(spark, "alerted", _ALERTED + ", batch_id BIGINT, attempt STRING").filter(
-        F.col("batch_id") < batch_id
-    ).select("id")
+    alerted = _alerted_before(spark, log, batch_id)
 
     mag = nan_to_null("mag")
     qualifying = batch.filter(
@@ -61,7 +68,8 @@ def process_alert_batch(
             "alerts",
             batch_id,
         )
-        log.write(new.select("id"), "alerted", batch_id)
+        ids = new.select("id")
+        log.write(ids if batch_id % WHOLE_SET_EVERY else ids.unionByName(alerted), "alerted", batch_id)
         log.commit(spark, batch_id)
     finally:
         new.unpersist()

@@ -160,6 +160,18 @@ def test_replayed_alert_batch_neither_repeats_nor_loses_alerts(spark, tmp_out):
     assert after == before and [r[0] for r in after] == ["a", "b"]
 
 
+def test_alerted_ids_are_remembered_over_whole_sets(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(AL, "WHOLE_SET_EVERY", 2)
+    sites = spark.createDataFrame([(1, 10.0, 20.5)], "site_id BIGINT, lat DOUBLE, lon DOUBLE")
+    for batch_id in range(5):
+        # Every batch brings one new event and repeats all earlier ones.
+        rows = [row(f"e{k}", 0, 10 + batch_id, 5.5) for k in range(batch_id + 1)]
+        AL.process_alert_batch(spark.createDataFrame(rows, FEED), batch_id, sites, tmp_out)
+    got = {(r.id, r.fetched_at) for r in AL.read_alerts(spark, tmp_out).collect()}
+    assert got == {(f"e{k}", at(10 + k)) for k in range(5)}
+    assert AL.read_alerts(spark, tmp_out).count() == 5
+
+
 def test_replayed_upsert_batch_changes_nothing(spark, tmp_out):
     table = f"{tmp_out}/catalog"
     batch = spark.createDataFrame([row("a", 0, 1, 3.0, updated_h=1), row("a", 0, 2, 3.5, updated_h=2)], FEED)
