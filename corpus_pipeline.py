@@ -62,13 +62,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix, and whether they decode to its text."""
+    """Token ids of every document, and whether they decode to its text.
+
+    ``slot`` and ``start`` give its place: sorted by them, the rows are in the order of the mix. Files do not
+    keep the order of rows between them, so the places are worked out again from the documents.
+    """
     ranks = bpe.read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    texts = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+    places = mixing.mixed_slots(docs).select(F.col("doc_id").alias("_id"), "slot", "start")
+    placed = docs.join(places, docs["doc_id"].eqNullSafe(places["_id"]))
+    texts = placed.select("doc_id", docs["source"], "slot", "start", F.coalesce("text", F.lit("")).alias("text"))
     decoded = bpe.with_decoded(bpe.with_token_ids(texts, ranks), ranks)
     return decoded.select(
         "doc_id",
         "source",
+        "slot",
+        "start",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         (F.col("decoded") == F.encode("text", "UTF-8")).alias("decodes"),
@@ -85,11 +93,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``base_dir`` and return the last one's result."""
+    """Apply all stages to the documents of ``base_dir`` and return the last one's result in the order of the mix."""
     docs = read_table(spark, base_dir, "documents")
     folder = fresh_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/stage-{number}"
         stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy("slot", "start")

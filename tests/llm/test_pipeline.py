@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from seismic_spark.llm import mixing
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -27,3 +28,21 @@ def test_stages_take_effect(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in result) == [i for i in range(40) if i != 5]
     assert all(r.decodes and r.n_tokens == len(r.token_ids) for r in result)
+
+
+def test_result_is_in_the_order_of_the_mix_over_several_files(spark, tmp_path, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i, "word " * rng.randint(1, 9000), "s1" if i % 3 else "s2") for i in range(60)] + [(None, "no id", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = corpus_pipeline.run(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(result.inputFiles()) > 1
+    places = {r.doc_id: (r.slot, r.start) for r in mixing.mixed_slots(docs).collect()}
+    got = result.collect()
+    assert [r.doc_id for r in got] == sorted(places, key=places.get)
+    assert all((r.slot, r.start) == places[r.doc_id] for r in got)
