@@ -1,12 +1,14 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source's documents, in order of id, form blocks of about ``block_chars``
-characters. A source with ``s`` of ``S`` shares is due one block every ``S / s`` slots:
-its j-th block is released at slot ``floor((j-1) * S / s)`` and has its deadline at
-``ceil(j * S / s)``. Giving each slot to the released block with the earliest deadline
-interleaves the sources so that at every point each one is within one block of its
-exact share. The schedule repeats after ``S`` slots, so it is worked out once per set of
-sources and every block finds its slot by arithmetic.
+Each source's documents, in order of id, form blocks of ``block_chars`` characters. A
+document goes where the block that it starts in goes; one that is longer than a block
+uses up the slots of all blocks it fills. A source with ``s`` of ``S`` shares is due one
+block every ``S / s`` slots: its j-th block is released at slot ``floor((j-1) * S / s)``
+and has its deadline at ``ceil(j * S / s)``. Giving each slot to the released block with
+the earliest deadline interleaves the sources so that at every point each one is within
+one block of its exact share, apart from the rest of a long document. The schedule repeats
+after ``S`` slots, so it is worked out once per set of sources and every block finds its
+slot by arithmetic.
 
 When a source has no blocks left, the others go on in proportion to their shares.
 Nothing is dropped or repeated. Rows that share an id share a place; a null source is a
@@ -110,38 +112,30 @@ def mixed_slots(
     rows = placed.withColumn("_within", within).join(F.broadcast(offsets), ["_source", "_part"])  # a row per source and partition
     rows = rows.withColumn("start", F.col("_offset") + F.col("_within")).withColumn("block", F.expr(f"start div {block_chars}"))
 
-    # A document longer than a block leaves block numbers unused; ``dense`` numbers those in use.
-    used = rows.select("_source", "_part", "block").distinct()
-    used = used.groupBy("_source", "block").agg(F.min("_part").alias("_part"))
-    counts = used.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    first = counts.withColumn("_first", F.coalesce(F.sum("_n").over(before("_source").orderBy("_part")), F.lit(0)))
-    dense = (
-        used.withColumn("_rank", F.row_number().over(Window.partitionBy("_source", "_part").orderBy("block")) - 1)
-        .join(F.broadcast(first), ["_source", "_part"])
-        .select("_source", "block", (F.col("_first") + F.col("_rank")).alias("dense"))
-    )
-
-    sizes = {r["_source"]: r for r in first.groupBy("_source").agg(F.sum("_n").alias("n")).collect()}
-    blocks = {source: r["n"] for source, r in sizes.items()}
+    # A document longer than a block fills the following ones too, and their slots pass while it is read.
+    sizes = {r["_source"]: r["n"] for r in sums.groupBy("_source").agg(F.sum("_sum").alias("n")).collect()}
+    blocks = {source: -(-size // block_chars) for source, size in sizes.items()}
     if shares is None:
-        own = tempered_shares(blocks)
+        own = tempered_shares(sizes)
     else:
         own = {source: max(1, shares.get(source[1:] if source else None, 1)) for source in blocks}
     plan = spark.createDataFrame(
         schedule(blocks, own),
         "_source string, _from bigint, _each bigint, _to bigint, _base bigint, _length bigint, _slots array<bigint>",
     )
-    at = F.col("dense") - F.col("_from")
-    slot = F.col("_base") + F.expr("(dense - _from) div _each") * F.col("_length") + F.get("_slots", (at % F.col("_each")).cast("int"))
+    at = F.col("block") - F.col("_from")
+    slot = F.col("_base") + F.expr("(block - _from) div _each") * F.col("_length") + F.get("_slots", (at % F.col("_each")).cast("int"))
     slots = (
-        dense.join(F.broadcast(plan), "_source")
-        .filter("dense >= _from AND dense < _to")
-        .select("_source", "block", "dense", slot.alias("slot"))
+        rows.select("_source", "block")
+        .distinct()
+        .join(F.broadcast(plan), "_source")
+        .filter("block >= _from AND block < _to")
+        .select("_source", "block", slot.alias("slot"))
     )
     return rows.join(slots, ["_source", "block"]).select(
         "doc_id",
         F.when(F.col("_source") != "", F.expr("substring(_source, 2)")).alias("source"),
-        F.col("dense").alias("block"),
+        "block",
         "slot",
         "start",
     )
