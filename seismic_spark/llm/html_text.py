@@ -35,6 +35,8 @@ _NAMES = re.compile(r"""(?:^|[\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'
 
 #: Elements whose content is not text of the page.
 UNSEEN = frozenset("script style template noscript iframe svg math object textarea title select audio video canvas".split())
+#: Of these, the ones in which nothing but their closing tag is markup.
+_RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I) for tag in "script style noscript iframe textarea title".split()}
 #: Elements that hold other blocks and so form paths.
 CONTAINERS = frozenset("body div section article main table tr td ul ol dl aside nav header footer form menu dialog figure details fieldset center".split())
 #: Elements that hold running text.
@@ -83,21 +85,22 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         links = 0
 
-    for found in _MARKUP.finditer(page):
-        if skip:
-            if not (found[1] and found[2].lower() == skip):
-                continue
-            skip, at = "", found.end()
-            continue
-        if found.start() > at:
+    while found := _MARKUP.search(page, at):
+        if found.start() > at and not skip:
             piece = html.unescape(page[at : found.start()])
             parts.append(piece)
             links += len(piece) * in_link
         at = found.end()
         tag = (found[2] or "").lower()
         closing = bool(found[1])
-        if tag in UNSEEN:
-            skip = "" if closing or found[3].endswith("/") else tag
+        opening = not closing and tag in UNSEEN and not found[3].endswith("/")
+        if opening and tag in _RAW_ENDS:
+            end = _RAW_ENDS[tag].search(page, at)
+            at = end.end() if end else len(page)
+        elif skip:
+            skip = "" if closing and tag == skip else skip
+        elif tag in UNSEEN:
+            skip = tag if opening else ""
         elif tag == "a":
             in_link = not closing
         elif tag == "br":

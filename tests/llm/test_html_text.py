@@ -17,6 +17,12 @@ def test_only_the_article_is_left():
     assert main_text(page, None) == f"Title 7 & more\n{LONG} Next link x < y"
 
 
+def test_text_after_scripts_stays():
+    loop = "<script>for(i=0;i<n;i++){f(i)}</script>"
+    page = f"<body><div><p>{LONG}</p>{loop}<p>Second. {LONG}</p><template><p>No</p>{loop}</template><p>Third.</p></div>{loop}</body>"
+    assert main_text(page, None) == f"{LONG}\nSecond. {LONG}\nThird."
+
+
 def test_host_consensus_and_odd_pages(spark):
     short = "<body><div class='entry post-9'><p>Brief.</p></div><div class='links'><p>Other words here</p></div></body>"
     rows = [(i, f"https://Example.com/{i}", PAGE.format(i, LONG)) for i in range(3)]
