@@ -7,7 +7,8 @@ classes agree. A second pass extracts every page from the path its host chose. A
 on which that path holds less than half of what its own best container scores uses its own.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are known by
-tag, class, id or role and never extracted; headings in the header of an article are. Character
+tag, class, id or role and never extracted; headings in the header of an article are. Classes that only
+mention such a part, as wrappers with "has-sidebar" do, do not condemn what holds most of the page's text. Character
 references are decoded, white space (line breaks included) inside a block becomes one
 space, and blocks are joined by line feeds. Null and empty pages have an empty text;
 pages without a host vote together.
@@ -61,19 +62,39 @@ class Block(NamedTuple):
     boilerplate: bool
 
 
-def _is_boilerplate(tag: str, names: list[str], in_article: bool) -> bool:
-    if tag == "header" and not in_article:
-        return True
-    words = {w.lower() for name in names for w in _WORDS.findall(name)}
-    if in_article:
-        words.discard("header")
-    return tag in BOILERPLATE_TAGS or bool(words & BOILERPLATE_WORDS)
+class Suspect:
+    """A container with a boilerplate word in a class, id or role, and the running text in it.
+
+    ``named`` if a whole name says so, as "sidebar" does and "no-sidebar" does not.
+    """
+
+    def __init__(self, named: bool):
+        self.named, self.headline, self.chars = named, False, 0
+
+    def is_boilerplate(self, page_chars: int) -> bool:
+        """Not if it holds most of the page's running text; one that is named so must hold the headline too."""
+        return 2 * self.chars <= page_chars or (self.named and not self.headline)
+
+
+def _suspect(tag: str, names: list[str], around: list[str]) -> Suspect | None:
+    """Pages and articles are none, whatever their classes; articles in an article are comments or teasers."""
+    if tag in ("body", "main") or (tag == "article" and "article" not in around):
+        return None
+    known = BOILERPLATE_WORDS - {"header"} if "article" in around or "main" in around else BOILERPLATE_WORDS
+    words = [{w.lower() for w in _WORDS.findall(name)} for value in names for name in value.split()]
+    return Suspect(any(w and w <= known for w in words)) if any(w & known for w in words) else None
+
+
+def _is_running(block: Block) -> bool:
+    size = len(block.text)
+    return not block.boilerplate and 2 * block.link_chars <= size and (block.running or size >= 80)
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, each with the path of the container that holds it."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, boilerplate
+    stack: list[tuple[str, str, bool, tuple[Suspect, ...]]] = [("", "", False, ())]  # tag, path, boilerplate, suspects around
+    suspects: list[tuple[Suspect, ...]] = []  # of each block
     parts: list[str] = []
     links, in_link, element, at, skip = 0, False, "", 0, ""
 
@@ -82,6 +103,10 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             blocks.append(Block(stack[-1][1], text, links, element in TEXT_BLOCKS, stack[-1][2]))
+            suspects.append(stack[-1][3])
+            if element == "h1":
+                for suspect in stack[-1][3]:
+                    suspect.headline = True
         parts.clear()
         links = 0
 
@@ -118,13 +143,25 @@ def page_blocks(page: str) -> list[Block]:
             else:
                 names = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(found[3])]
                 classes = sorted(re.sub(r"\d+", "", c) for k, value in names if k == "class" for c in value.split())
-                in_article = any(s[0] in ("article", "main") for s in stack)
-                bad = stack[-1][2] or _is_boilerplate(tag, [v for _, v in names], in_article)
-                stack.append((tag, f"{stack[-1][1]}/{'.'.join([tag, *classes])}", bad))
+                around = [s[0] for s in stack]
+                in_article = "article" in around or "main" in around
+                bad = stack[-1][2] or tag in BOILERPLATE_TAGS or (tag == "header" and not in_article)
+                suspect = _suspect(tag, [v for _, v in names], around)
+                inside = (*stack[-1][3], suspect) if suspect else stack[-1][3]
+                stack.append((tag, f"{stack[-1][1]}/{'.'.join([tag, *classes])}", bad, inside))
     if not skip and at < len(page):
         parts.append(html.unescape(page[at:]))
     flush()
-    return blocks
+    page_chars = 0
+    for block, around in zip(blocks, suspects, strict=True):
+        if _is_running(block):
+            page_chars += len(block.text)
+            for suspect in around:
+                suspect.chars += len(block.text)
+    return [
+        b._replace(boilerplate=True) if any(s.is_boilerplate(page_chars) for s in around) else b
+        for b, around in zip(blocks, suspects, strict=True)
+    ]
 
 
 def container_scores(blocks: list[Block]) -> dict[str, int]:
@@ -132,7 +169,7 @@ def container_scores(blocks: list[Block]) -> dict[str, int]:
     scores: defaultdict[str, int] = defaultdict(int)
     for block in blocks:
         size = len(block.text)
-        good = not block.boilerplate and 2 * block.link_chars <= size and (block.running or size >= 80)
+        good = _is_running(block)
         path = block.path
         while True:
             scores[path] += size if good else -size

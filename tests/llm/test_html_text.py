@@ -23,6 +23,20 @@ def test_text_after_scripts_stays():
     assert main_text(page, None) == f"{LONG}\nSecond. {LONG}\nThird."
 
 
+def test_classes_of_wrappers_do_not_condemn_the_article():
+    side = "<div class='sidebar'><p>About us, in a few words.</p></div>"
+    for start, end in (
+        ('<body class="single has-sidebar"><div>', "</div>"),
+        ('<body><div class="content no-sidebar">', "</div>"),
+        ('<body><main class="with-comments"><article class="post share">', "</article></main>"),
+        ('<body><div class="widget"><h1>Title</h1>', "</div>"),
+    ):
+        title = "Title\n" if "<h1>" in start else ""
+        assert main_text(f"{start}<p>{LONG}</p>{side}{end}{side}", None) == f"{title}{LONG}"
+    notice = f"<div class='cookie-notice'><p>{LONG}</p></div>"
+    assert main_text(f"<body><div class='post'><p>Brief.</p></div>{notice}<div id='comments'><p>{LONG} {LONG}</p></div>", None) == "Brief."
+
+
 def test_host_consensus_and_odd_pages(spark):
     short = "<body><div class='entry post-9'><p>Brief.</p></div><div class='links'><p>Other words here</p></div></body>"
     rows = [(i, f"https://Example.com/{i}", PAGE.format(i, LONG)) for i in range(3)]
