@@ -3,8 +3,9 @@
 Pages of one host share templates. Each page scores its containers (running text
 counts for a container, links and boilerplate inside it count against it), and votes
 for the best one's path: tags with their classes, digits removed, so that numbered
-classes agree. A second pass extracts every page from the path its host chose. A page
-on which that path holds less than half of what its own best container scores uses its own.
+classes agree. A second pass extracts every page from the path its host chose, or from a
+container around it that scores higher, as where an article goes on outside the usual one. A page
+on which that holds less than half of what its own best container scores uses its own.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are known by
 tag, class, id or role and never extracted; headings in the header of an article are. Classes that only
@@ -186,10 +187,14 @@ def best_container(blocks: list[Block]) -> str:
 
 
 def main_text(page: str, consensus: str | None) -> str:
-    """The text of the page's blocks inside the host's container, or inside its own best one."""
+    """The text of the page's blocks inside the host's container or a better one around it, or inside its own best one."""
     blocks = page_blocks(page)
-    scores, own = container_scores(blocks), best_container(blocks)
-    chosen = consensus if consensus is not None and 2 * scores.get(consensus, -1) >= max(scores.get(own, 0), 1) else own
+    scores, chosen = container_scores(blocks), best_container(blocks)
+    if consensus is not None and consensus in scores:
+        around = [consensus[:i] for i, c in enumerate(f"{consensus}/") if c == "/"]
+        host = max(around, key=lambda path: (scores[path], len(path)))
+        if 2 * scores[host] >= max(scores[chosen], 1):
+            chosen = host
     inside = (b for b in blocks if not b.boilerplate and (b.path == chosen or b.path.startswith(f"{chosen}/")))
     return "\n".join(b.text for b in inside)
 

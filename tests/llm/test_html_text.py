@@ -37,6 +37,11 @@ def test_classes_of_wrappers_do_not_condemn_the_article():
     assert main_text(f"<body><div class='post'><p>Brief.</p></div>{notice}<div id='comments'><p>{LONG} {LONG}</p></div>", None) == "Brief."
 
 
+def test_sections_outside_the_usual_container_stay():
+    page = f"<body><div class='story'><div class='entry'><p>{LONG}</p><p>{LONG}</p></div><section><p>More. {LONG}</p></section></div>"
+    assert main_text(page, "/body/div.story/div.entry") == f"{LONG}\n{LONG}\nMore. {LONG}"
+
+
 def test_host_consensus_and_odd_pages(spark):
     short = "<body><div class='entry post-9'><p>Brief.</p></div><div class='links'><p>Other words here</p></div></body>"
     rows = [(i, f"https://Example.com/{i}", PAGE.format(i, LONG)) for i in range(3)]
