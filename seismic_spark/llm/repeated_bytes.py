@@ -105,5 +105,5 @@ def without_repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFr
         kept = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(cuts), pa.py_buffer(data[~gone])])
         return [kept, *map(pa.array, (np.diff(offsets), removed, per_text(begins, offsets)))]
 
-    joined = rows.join(ranges, "_key", "left")
+    joined = rows.join(ranges, "_row", "left")
     return with_arrow_columns(joined, "text", fields, remove).select("doc_id", *(f.name for f in fields))

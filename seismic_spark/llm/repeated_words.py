@@ -145,5 +145,5 @@ def without_repeated_words(documents: DataFrame, length: int = LENGTH) -> DataFr
         kept = pa.Array.from_buffers(pa.string(), len(part), [None, pa.py_buffer(cuts), pa.py_buffer(np.delete(joined, last))])
         return [kept, pa.array(np.diff(words)), pa.array(per_text(gone, words))]
 
-    joined = rows.join(ranges, "_key", "left")
+    joined = rows.join(ranges, "_row", "left")
     return with_arrow_columns(joined, "text", fields, remove).select("doc_id", *(f.name for f in fields))

@@ -49,3 +49,30 @@ def test_repeated_rows_null_ids_and_empty_tables(table):
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 60), (1, 60)]
     assert without_repeated_words(table([]), 50).count() == 0
     assert without_repeated_bytes(table([]), 50).count() == 0
+
+
+def test_different_texts_may_share_an_id_or_have_none(table):
+    rng = random.Random(9)
+    text = lambda n: " ".join(str(rng.randint(100, 999)) for _ in range(n))
+    passage, other = text(20), text(20)
+    rows = [(None, f"{passage} {text(30)}"), (None, text(50)), (None, f"{text(9)} {other}"), (None, f"{text(5)} {other} {text(5)}")]
+    rows += [(7, f"{text(12)} {passage}"), (7, text(40)), (7, f"{passage} {text(3)}"), (8, f"{text(2)} {other}"), (8, text(30))]
+    n = 12
+    words = [(i, t.split()) for i, t in rows]
+    first: dict[tuple[str, ...], int] = {}
+    for i, w in words:
+        for k in range(len(w) - n + 1):
+            first[tuple(w[k : k + n])] = min(i or 0, first.get(tuple(w[k : k + n]), 9))
+    expected = []
+    for i, w in words:
+        gone = {j for k in range(len(w) - n + 1) if first[tuple(w[k : k + n])] < (i or 0) for j in range(k, k + n)}
+        expected.append((i or 0, " ".join(x for j, x in enumerate(w) if j not in gone)))
+    assert sorted((r.doc_id or 0, r.kept) for r in without_repeated_words(table(rows), n).collect()) == sorted(expected)
+
+    n = 40
+    count = Counter(t[k : k + n] for _, t in rows for k in range(len(t) - n + 1))
+    expected = []
+    for i, t in rows:
+        gone = {j for k in range(len(t) - n + 1) if count[t[k : k + n]] > 1 for j in range(k, k + n)}
+        expected.append((i or 0, "".join(x for j, x in enumerate(t) if j not in gone)))
+    assert sorted((r.doc_id or 0, r.kept.decode()) for r in without_repeated_bytes(table(rows), n).collect()) == sorted(expected)
