@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismic_spark.llm import bpe, html_text, mixing, quality, repeated_bytes, repeated_words, secret_scan, simhash, token_files, vector_search
+from seismic_spark.llm import bpe, html_text, mixing, pieces, quality, repeated_bytes, repeated_words, secret_scan, simhash, token_files, vector_search
 from seismic_spark.sources.tables import read_table
 
 
@@ -63,6 +63,20 @@ def byte_pair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model, decode them again, and report digests of both."""
+    documents = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    tokens = pieces.with_piece_ids(texts, model).drop("text")
+    return pieces.with_piece_text(tokens, model).select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts of the basic kinds."""
     documents = read_table(spark, base_dir, "documents", ["doc_id", "text"])
