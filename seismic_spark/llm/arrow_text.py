@@ -96,6 +96,17 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return spans_outside(_SPACE[data], offsets)
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """The ``kept`` words of each text, joined by one space."""
+    sizes = np.where(kept, ends - starts + 1, 0)
+    joined = np.append(data, np.uint8(32))[ragged(starts, sizes)]
+    joined[np.cumsum(sizes)[kept] - 1] = 32
+    totals = per_text(sizes, words)
+    last = np.cumsum(totals)[totals > 0] - 1  # the space after each text's last word
+    cuts = np.concatenate([[0], np.cumsum(np.maximum(totals - 1, 0))]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(totals), [None, pa.py_buffer(cuts), pa.py_buffer(np.delete(joined, last))])
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << max(16, int(n).bit_length())
     if size not in _powers:

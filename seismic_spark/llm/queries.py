@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismic_spark.llm import bpe, html_text, mixing, pieces, quality, repeated_bytes, repeated_words, secret_scan, simhash, token_files, vector_search
+from seismic_spark.llm import bpe, html_text, mixing, periodic_runs, pieces, quality, repeated_bytes, repeated_words, secret_scan, simhash, spelling, token_files, vector_search
 from seismic_spark.sources.tables import read_table
 
 
@@ -77,6 +77,33 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its longest one, and digests of all runs and of the text without them.
+
+    Of equally long runs the first counts, then the one with the smaller period.
+    """
+    found = periodic_runs.with_periodic_runs(documents.select("doc_id", "text")).drop("text")
+    order = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.withColumn("longest", F.array_max(order)["run"])
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.encode(F.array_join(lines, ""), "UTF-8"), 256).alias("runs_sha256"),
+        F.sha2(F.encode("collapsed", "UTF-8"), 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_groups(documents: DataFrame) -> DataFrame:
+    """The words of six letters or more that occur five times or more, each with the word it is probably a variant of."""
+    words = spelling.word_counts(documents, min_letters=6, min_count=5)
+    return spelling.spelling_variants(words, ratio=5).select("word", "form", "root", "n", "n_near", "form_n")
+
+
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts of the basic kinds."""
     documents = read_table(spark, base_dir, "documents", ["doc_id", "text"])
