@@ -70,6 +70,16 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
+
+
+def instant(text: ColumnOrName) -> Column:
+    """The time of a text such as ``2025-01-02T03:04:05.678Z``; null for any other text or a day that doesn't exist."""
+    text = _col(text)
+    return F.when(text.rlike(_INSTANT), F.try_to_timestamp(text, F.lit(_INSTANT_FORMAT)))
+
+
 def round_half_even(c: ColumnOrName, digits: int = 1) -> Column:
     """Scale, round half to even, unscale; ``-0.0`` becomes ``0.0``.
 

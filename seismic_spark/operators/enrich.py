@@ -13,8 +13,8 @@ from seismic_spark.functions import columns as C
 
 
 def parse_time(df: DataFrame, column: str = "time") -> DataFrame:
-    """ISO-8601 text to timestamp; unparseable text becomes null."""
-    return df.withColumn(column, F.try_to_timestamp(F.col(column)))
+    """ISO-8601 text in UTC to timestamp; unparseable text becomes null."""
+    return df.withColumn(column, C.instant(column))
 
 
 def calendar_columns(time: str = "time") -> dict:

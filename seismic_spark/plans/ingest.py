@@ -8,6 +8,7 @@ from seismic_spark.operators import catalog as CAT
 from seismic_spark.operators.validation import feed_validation
 from seismic_spark.plans.common import table
 from seismic_spark.session import fresh_dir
+from seismic_spark.sources import downloads as DL
 from seismic_spark.sources import feed_csv as FC
 
 
@@ -32,6 +33,14 @@ def quarantine_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return FC.read_quarantine(spark, _ingest(spark, base_dir))
 
 
+def load_download_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the downloaded files into a new catalog and report what each file added, revised or had rejected."""
+    lines = table(spark, base_dir, "feed_csv", ["file_id", "line_no", "line"])
+    root = fresh_dir(spark, "downloads")
+    DL.load_files(lines, root)
+    return DL.read_load_report(spark, root).select(*DL.REPORT_COLUMNS)
+
+
 def feed_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of feed rows breaking each basic expectation; the report is also written."""
     feed = table(spark, base_dir, "quake_feed")

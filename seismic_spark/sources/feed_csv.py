@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismic_spark.functions.columns import instant
 from seismic_spark.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from seismic_spark.schema import (
     CSV_HEADER,
@@ -33,10 +34,8 @@ from seismic_spark.schema import (
 
 # One field: complete quoted runs and anything else but commas and quotes, in any order.
 _FIELD = r'(?:[^",]++|"[^"]*+")*+'
-_FIELD_RE = rf"(?:^|,)({_FIELD})"
+_FIELD_RE = rf",({_FIELD})"  # of a line with a comma in front, so that an empty first field counts
 _LINE_RE = rf"^{_FIELD}(?:,{_FIELD})*+$"
-_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
-_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 _INTEGER_RE = r"^[+-]?\d+$"
 _DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -52,7 +51,7 @@ def strip_line(line: Column, first: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Raw field texts of a CSV line (quotes still on); none if a quote is left open."""
-    return F.when(line.rlike(_LINE_RE), F.regexp_extract_all(line, F.lit(_FIELD_RE), 1)).otherwise(
+    return F.when(line.rlike(_LINE_RE), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), 1)).otherwise(
         F.array().cast("array<string>")
     )
 
@@ -69,9 +68,8 @@ def _typed_value(name: str, raw: Column) -> tuple[Column, Column]:
     """(value, failed) of one field: empty is null; NaN in a number is null."""
     empty = raw == ""
     if name in TIMESTAMP_COLUMNS:
-        ts = F.try_to_timestamp(raw, F.lit(_INSTANT_FORMAT))
-        ok = raw.rlike(_INSTANT_RE) & ts.isNotNull()
-        return F.when(ok, ts), ~ok
+        val = instant(raw)
+        return val, val.isNull()
     if name in INTEGER_COLUMNS:
         val = F.when(raw.rlike(_INTEGER_RE), raw.try_cast("int"))
         return val, ~empty & val.isNull()

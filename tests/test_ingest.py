@@ -40,6 +40,7 @@ def _made_up_lines():
         (1, 9, _good(6, time="2025-02-30T00:00:00Z")),
         (1, 10, _good(7, place='"left open')),
         (1, 11, _good(10, place='"quoted, then" not')),
+        (1, 12, _good(11, time="")),
         (2, 1, ""),
         (3, 1, CSV_HEADER),
         (4, 1, "time,lat,lon"),
@@ -56,7 +57,7 @@ def test_typing_matches_the_plain_python_parser(spark):
     assert normalised_rows(spark_rows(FC.rejected_records(parsed))) == normalised_rows(rejected)
     reasons = {(r.file_id, r.line_no): r.failed_column for r in FC.rejected_records(parsed).collect()}
     assert reasons == {
-        (1, 4): "time", (1, 5): "mag", (1, 7): "_fields", (1, 9): "time", (1, 10): "_fields",
+        (1, 4): "time", (1, 5): "mag", (1, 7): "_fields", (1, 9): "time", (1, 10): "_fields", (1, 12): "time",
         (4, 2): "_header", (5, 2): "_header",
     }
     quoted = FC.typed_records(parsed).filter(F.col("line_no") == 3).first()
@@ -86,7 +87,7 @@ def test_rerun_ingests_no_file_twice(spark, tmp_out):
     n2 = FC.read_typed(spark, target).count()
     assert FC.ingest_feed(lines, target) is None
     assert FC.read_typed(spark, target).count() == n2 >= n1
-    assert FC.read_quarantine(spark, target).count() == 7
+    assert FC.read_quarantine(spark, target).count() == 8
 
 
 def test_csv_export_round_trips(spark, tmp_out):
