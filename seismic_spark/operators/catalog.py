@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,63 +117,15 @@ def current_from_state(state: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- stored current catalog
 #
-# The stored table is a set of merge states: each merge writes the state of the
-# rows that arrived as a part ``<path>/<part>`` and then commits it by an entry
-# ``<path>/_commits/commit=<part>``. Readers combine the live parts. Because
-# states combine in any order and any number of times, merges may run at once
-# or be replayed after a failure, and a part without a commit is never read.
-#
-# Full levels are combined into one part of the next level, whose commit names
-# the parts it replaces. So a row is rewritten once per level, and the number
-# of live parts grows with the logarithm of the number of merges. Nothing is
-# overwritten or deleted.
-
-PARTS_PER_LEVEL = 8
-_COMMIT = "part STRING, level INT, replaces ARRAY<STRING>"
-
-
-def live_parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """``(level, part)`` of every committed part that no other replaces; empty for a new table."""
-    try:
-        log = spark.read.schema(_COMMIT).parquet(f"{path.rstrip('/')}/_commits")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    replaced = log.select(F.explode("replaces").alias("part"))
-    return sorted((r["level"], r["part"]) for r in log.join(replaced, "part", "left_anti").collect())
-
-
-def _read_parts(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
-    stored = spark.read.parquet(*[f"{path.rstrip('/')}/{part}" for part in parts])
-    return stored if len(parts) == 1 else merge_states(stored)
-
-
-def _commit_part(state: DataFrame, path: str, level: int, replaces: list[str]) -> None:
-    part = "p" + uuid.uuid4().hex
-    state.write.parquet(f"{path.rstrip('/')}/{part}")
-    entry = state.sparkSession.createDataFrame([(part, level, replaces)], _COMMIT)
-    # Each entry has a folder of its own, as writers that share one disturb each other.
-    entry.coalesce(1).write.parquet(f"{path.rstrip('/')}/_commits/commit={part}")
+# The stored table is a folder of merge states, one subfolder per merge. States
+# combine in any order and any number of times, so merges may run at once or be
+# repeated after a failure, and readers combine whatever is there. Reading costs
+# as much as all that was merged; ``combine_catalog`` starts a new table from an old one.
 
 
 def read_catalog_state(spark: SparkSession, path: str) -> DataFrame:
     """The stored catalog as of now, one row per id."""
-    parts = [part for _, part in live_parts(spark, path)]
-    if not parts:
-        raise FileNotFoundError(f"no committed catalog at {path}")
-    return _read_parts(spark, path, parts)
-
-
-def compact_catalog(spark: SparkSession, path: str) -> None:
-    """Combine the parts of every full level into one part of the next."""
-    level, live = 0, live_parts(spark, path)
-    while live and level <= live[-1][0]:
-        parts = [part for at, part in live if at == level]
-        if len(parts) >= PARTS_PER_LEVEL:
-            _commit_part(_read_parts(spark, path, parts), path, level + 1, parts)
-            live = live_parts(spark, path)
-        level += 1
+    return merge_states(spark.read.parquet(path).drop("merge"))
 
 
 def merge_feed_into_catalog(feed: DataFrame, path: str) -> None:
@@ -182,7 +133,11 @@ def merge_feed_into_catalog(feed: DataFrame, path: str) -> None:
 
     An older version never replaces a newer one, and merging the same rows in
     any order, batching or number of times, also at once, gives the same table.
-    A merge writes as much as arrived, and now and then compacts earlier parts.
+    A merge writes as much as arrived.
     """
-    _commit_part(merge_state(feed), path, 0, [])
-    compact_catalog(feed.sparkSession, path)
+    merge_state(feed).write.parquet(f"{path.rstrip('/')}/merge=m{uuid.uuid4().hex}")
+
+
+def combine_catalog(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the catalog stored at ``path`` as a new one with one row per id, to merge into from then on."""
+    read_catalog_state(spark, path).write.parquet(f"{new_path.rstrip('/')}/merge=m{uuid.uuid4().hex}")

@@ -16,12 +16,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismic_spark.schema import CATALOG_SCHEMA, CSV_HEADER, CSV_HEADER_COLUMNS
 from seismic_spark.sources.feed_csv import QUARANTINE_COLUMNS, parse_feed_lines, strip_line
+from seismic_spark.sources.tables import read_or_empty
 
 REPORT_COLUMNS = ["file_id", "status", "records", "rejected", "new_events", "revised_events"]
 _REPORT = (
@@ -31,19 +31,9 @@ _CATALOG = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CATALOG_
 _QUARANTINE = "file_id BIGINT, line_no INT, failed_column STRING, line STRING, attempt STRING"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, empty if nothing has been written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_load_report(spark: SparkSession, root: str) -> DataFrame:
     """What each loaded file held: one row per file, with the number of its load."""
-    return _read(spark, f"{root}/report", _REPORT)
+    return read_or_empty(spark, f"{root}/report", _REPORT)
 
 
 def read_loaded_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +45,7 @@ def read_loaded_catalog(spark: SparkSession, root: str) -> DataFrame:
 def read_load_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records of the loaded files, with the first column that fails."""
     loads = read_load_report(spark, root).select("attempt").distinct()
-    return _read(spark, f"{root}/quarantine", _QUARANTINE).join(loads, "attempt", "left_semi").select(*QUARANTINE_COLUMNS)
+    return read_or_empty(spark, f"{root}/quarantine", _QUARANTINE).join(loads, "attempt", "left_semi").select(*QUARANTINE_COLUMNS)
 
 
 def file_statuses(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from seismic_spark.operators.catalog import current_catalog
@@ -27,3 +28,13 @@ def read_current(
 ) -> DataFrame:
     """Current catalog (latest version per id) of the feed table in ``base_dir``."""
     return current_catalog(read_table(spark, base_dir, feed), columns)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -6,80 +6,48 @@ threshold, coordinates known), taken in arrival order (earliest
 Each alert lists every monitored site within ``max_km`` with distance,
 warning time and status, and carries the ``fetched_at`` of the alerting row.
 
-The output is append-only: each attempt at batch ``N`` writes its alerts
-under its own folder and commits; readers see one committed attempt per
-batch, so a restart neither repeats nor loses alerts. The state is the set of ids that have alerted,
-stored as each batch's additions and, every ``WHOLE_SET_EVERY`` batches, as
-the whole set. It is kept without expiry because a late revision of an old
-event must still be suppressed; it holds only significant events.
+Spark's state store remembers the ids that have alerted, without expiry, because a late
+revision of an old event must still be suppressed; they are significant events only. Spark's file
+sink commits the alerts of each micro-batch once, so a restart neither repeats nor loses any.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from seismic_spark.functions.columns import nan_to_null
 from seismic_spark.operators.alerts import site_alert_pairs
-from seismic_spark.streaming.batches import BatchLog
-from seismic_spark.streaming.feed import start_foreach_batch
-
-WHOLE_SET_EVERY = 16  # batches
-_ALERTED = "id STRING"
-ALERT_SCHEMA = (
-    "id STRING, site_id BIGINT, distance_km DOUBLE, warning_s DOUBLE, status STRING, "
-    "fetched_at TIMESTAMP, batch_id BIGINT, attempt STRING"
-)
-
-
-def _alerted_before(spark: SparkSession, log: BatchLog, batch_id: int) -> DataFrame:
-    """Ids alerted before a batch: the last whole set and the additions since, whatever the stream's age."""
-    whole = (batch_id - 1) // WHOLE_SET_EVERY * WHOLE_SET_EVERY
-    since = log.committed(spark).filter(F.col("batch_id").between(whole, batch_id - 1)).collect()
-    if not since:
-        return spark.createDataFrame([], _ALERTED)
-    return spark.read.schema(_ALERTED).parquet(*(log.batch_path("alerted", r.batch_id, r.attempt) for r in since))
-
-
-def process_alert_batch(
-    batch: DataFrame, batch_id: int, sites: DataFrame, root: str, min_mag: float = 5.0, max_km: float = 500.0
-) -> None:
-    """Emit the alerts of one micro-batch and record its alerted ids."""
-    spark = batch.sparkSession
-    log = BatchLog(root)
-    alerted = _alerted_before(spark, log, batch_id)
-
-    mag = nan_to_null("mag")
-    qualifying = batch.filter(
-        (mag >= min_mag) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
-    first = qualifying.groupBy("id").agg(
-        F.min_by(
-            F.struct("latitude", "longitude", "mag", "fetched_at"), F.struct("fetched_at", "updated")
-        ).alias("_r")
-    ).select("id", "_r.latitude", "_r.longitude", "_r.mag", "_r.fetched_at")
-    new = first.join(alerted, "id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pairs = site_alert_pairs(new, sites, max_km).join(new.select("id", "fetched_at"), "id")
-        log.write(
-            pairs.select("id", "site_id", "distance_km", "warning_s", "status", "fetched_at"),
-            "alerts",
-            batch_id,
-        )
-        ids = new.select("id")
-        log.write(ids if batch_id % WHOLE_SET_EVERY else ids.unionByName(alerted), "alerted", batch_id)
-        log.commit(spark, batch_id)
-    finally:
-        new.unpersist()
+from seismic_spark.sources.tables import read_or_empty
+from seismic_spark.streaming.feed import start
 
+ALERT_SCHEMA = "id STRING, site_id BIGINT, distance_km DOUBLE, warning_s DOUBLE, status STRING, fetched_at TIMESTAMP"
+_EVENT = "id STRING, latitude DOUBLE, longitude DOUBLE, fetched_at TIMESTAMP"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """All committed alert rows."""
-    return BatchLog(root).read_committed(spark, "alerts", ALERT_SCHEMA).select(
-        "id", "site_id", "distance_km", "warning_s", "status", "fetched_at"
-    )
+
+class FirstRow(StatefulProcessor):
+    """Passes on the first row of an event that has not alerted yet, and nothing ever after."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.alerted = handle.getValueState("alerted", "alerted BOOLEAN")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        if not self.alerted.exists():
+            self.alerted.update((True,))
+            first = min(rows, key=lambda row: (row.fetched_at, row.updated))
+            yield Row(id=first.id, latitude=first.latitude, longitude=first.longitude, fetched_at=first.fetched_at)
+
+
+def first_significant_rows(stream: DataFrame, min_mag: float = 5.0) -> DataFrame:
+    """``id``, ``latitude``, ``longitude`` and ``fetched_at`` of each event's first row of ``min_mag`` or more."""
+    qualifying = stream.filter((nan_to_null("mag") >= min_mag) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    rows = qualifying.select("id", "latitude", "longitude", "fetched_at", "updated")
+    return rows.groupBy("id").transformWithState(FirstRow(), _EVENT, "append", "none")
 
 
 def start_site_alerts(
@@ -91,11 +59,13 @@ def start_site_alerts(
     max_km: float = 500.0,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the alert stream; ``sites`` is a static table joined in each batch."""
-    sites = sites.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("site_id", "lat", "lon")
-    return start_foreach_batch(
-        stream,
-        lambda df, batch_id: process_alert_batch(df, batch_id, sites, root, min_mag, max_km),
-        checkpoint,
-        available_now,
-    )
+    """Start the alert stream, which appends to the table at ``root``; ``sites`` is a static table."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)  # the one that keeps such state
+    pairs = site_alert_pairs(first_significant_rows(stream, min_mag), sites, max_km, keep=["fetched_at"])
+    alerts = pairs.select("id", "site_id", "distance_km", "warning_s", "status", "fetched_at")
+    return start(alerts.writeStream.format("parquet").option("path", root).outputMode("append"), checkpoint, available_now)
+
+
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """All alert rows emitted so far."""
+    return read_or_empty(spark, root, ALERT_SCHEMA)

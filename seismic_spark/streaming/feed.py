@@ -1,11 +1,11 @@
-"""The arriving feed as a stream, and starting ``foreachBatch`` jobs on it."""
+"""The arriving feed as a stream, and starting jobs on it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seismic_spark.schema import FEED_SCHEMA
 
@@ -22,18 +22,21 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
-def start_foreach_batch(
-    stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str = "1 minute",
+def start(
+    writer: DataStreamWriter, checkpoint: str, available_now: bool = True, processing_time: str = "1 minute"
 ) -> StreamingQuery:
-    """Run ``process(batch_df, batch_id)`` per micro-batch with a checkpoint.
+    """Start a stream that keeps its progress under ``checkpoint``.
 
     ``available_now`` works off everything that has arrived and stops (for
     scheduled runs); otherwise the query runs on a processing-time trigger.
     """
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def start_foreach_batch(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Run ``process(batch_df, batch_id)`` per micro-batch."""
+    return start(stream.writeStream.foreachBatch(process), checkpoint, available_now)

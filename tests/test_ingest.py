@@ -144,19 +144,20 @@ def test_merges_at_once_all_count_and_write_only_what_arrived(spark, tmp_out):
     CAT.merge_feed_into_catalog(_feed(spark, [_row(i, 1, 2, 3.0) for i in range(50)]), path)
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(lambda i: CAT.merge_feed_into_catalog(_feed(spark, [_row(i, 5, 6, 4.0)]), path), range(4)))
-    sizes = sorted(spark.read.parquet(f"{path}/{part}").count() for _, part in CAT.live_parts(spark, path))
+    sizes = sorted(r["count"] for r in spark.read.parquet(path).groupBy("merge").count().collect())
     assert sizes == [1, 1, 1, 1, 50]
     got = {r.id: (r.mag, r.versions) for r in CAT.current_from_state(CAT.read_catalog_state(spark, path)).collect()}
     assert got == {f"id{i}": (4.0, 2) if i < 4 else (3.0, 1) for i in range(50)}
 
 
-def test_compaction_bounds_the_parts_and_keeps_the_rows(spark, tmp_out, monkeypatch):
-    monkeypatch.setattr(CAT, "PARTS_PER_LEVEL", 2)
-    path = f"{tmp_out}/compacted"
+def test_a_combined_catalog_goes_on_as_before(spark, tmp_out):
+    old, new = f"{tmp_out}/old", f"{tmp_out}/new"
     for i in range(5):
-        CAT.merge_feed_into_catalog(_feed(spark, [_row(0, i, i, float(i)), _row(i + 1, 1, 1, 1.0)]), path)
-    assert [level for level, _ in CAT.live_parts(spark, path)] == [0, 2]
-    got = {r.id: (r.mag, r.versions, r.first_seen.hour) for r in CAT.current_from_state(CAT.read_catalog_state(spark, path)).collect()}
+        if i == 3:
+            CAT.combine_catalog(spark, old, new)
+            assert spark.read.parquet(new).count() == 4
+        CAT.merge_feed_into_catalog(_feed(spark, [_row(0, i, i, float(i)), _row(i + 1, 1, 1, 1.0)]), old if i < 3 else new)
+    got = {r.id: (r.mag, r.versions, r.first_seen.hour) for r in CAT.current_from_state(CAT.read_catalog_state(spark, new)).collect()}
     assert got == {"id0": (4.0, 5, 0)} | {f"id{i}": (1.0, 1, 1) for i in range(1, 6)}
 
 

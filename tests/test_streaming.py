@@ -149,27 +149,31 @@ def test_filters_stay_lazy_on_the_stream(spark, tmp_out):
 
 def test_replayed_alert_batch_neither_repeats_nor_loses_alerts(spark, tmp_out):
     sites = spark.createDataFrame([(1, 10.0, 20.5)], "site_id BIGINT, lat DOUBLE, lon DOUBLE")
-    root = f"{tmp_out}/alerts"
-    first = spark.createDataFrame([row("a", 0, 1, 5.5)], FEED)
-    second = spark.createDataFrame([row("a", 0, 2, 6.0, updated_h=2), row("b", 1, 2, 6.5)], FEED)
-    AL.process_alert_batch(first, 0, sites, root)
-    AL.process_alert_batch(second, 1, sites, root)
+    landing, root, ckpt = f"{tmp_out}/landing", f"{tmp_out}/alerts", f"{tmp_out}/ckpt"
+    run = lambda: AL.start_site_alerts(feed_stream(spark, landing), sites, root, ckpt).awaitTermination()
+    assert AL.read_alerts(spark, root).count() == 0
+    land(spark, [row("a", 0, 1, 5.5)], landing, 0)
+    run()
+    land(spark, [row("a", 0, 2, 6.0, updated_h=2), row("b", 1, 2, 6.5)], landing, 1)
+    run()
     before = sorted(spark_rows(AL.read_alerts(spark, root)))
-    AL.process_alert_batch(second, 1, sites, root)  # the restart re-runs the last batch
+    last = max(int(name) for name in os.listdir(f"{ckpt}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):  # as if the job had stopped before the batch was complete
+        os.remove(f"{ckpt}/commits/{name}")
+    run()
     after = sorted(spark_rows(AL.read_alerts(spark, root)))
     assert after == before and [r[0] for r in after] == ["a", "b"]
 
 
-def test_alerted_ids_are_remembered_over_whole_sets(spark, tmp_out, monkeypatch):
-    monkeypatch.setattr(AL, "WHOLE_SET_EVERY", 2)
+def test_alerted_ids_are_remembered_over_many_batches(spark, tmp_out):
     sites = spark.createDataFrame([(1, 10.0, 20.5)], "site_id BIGINT, lat DOUBLE, lon DOUBLE")
-    for batch_id in range(5):
+    for batch in range(5):
         # Every batch brings one new event and repeats all earlier ones.
-        rows = [row(f"e{k}", 0, 10 + batch_id, 5.5) for k in range(batch_id + 1)]
-        AL.process_alert_batch(spark.createDataFrame(rows, FEED), batch_id, sites, tmp_out)
-    got = {(r.id, r.fetched_at) for r in AL.read_alerts(spark, tmp_out).collect()}
-    assert got == {(f"e{k}", at(10 + k)) for k in range(5)}
-    assert AL.read_alerts(spark, tmp_out).count() == 5
+        land(spark, [row(f"e{k}", 0, 10 + batch, 5.5) for k in range(batch + 1)], f"{tmp_out}/landing", batch)
+    stream = feed_stream(spark, f"{tmp_out}/landing", files_per_batch=1)
+    AL.start_site_alerts(stream, sites, f"{tmp_out}/alerts", f"{tmp_out}/ckpt").awaitTermination()
+    got = [(r.id, r.fetched_at) for r in AL.read_alerts(spark, f"{tmp_out}/alerts").orderBy("id").collect()]
+    assert got == [(f"e{k}", at(10 + k)) for k in range(5)]
 
 
 def test_replayed_upsert_batch_changes_nothing(spark, tmp_out):
