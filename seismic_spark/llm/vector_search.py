@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 1 << 14
 LEAF_ROWS = 128
 QUERY_BLOCK = 1024
-_SLACK = 1e-9
+_ROUNDING = 1e-12  # more than the rounding error of a product of two vectors, relative to their lengths
 
 
 @dataclass
@@ -70,7 +70,8 @@ class VantageTree:
         scores, rows = np.full((n, k), -np.inf), np.full((n, k), -1, np.int64)
         norms = (queries * queries).sum(axis=1)
         points = np.column_stack([queries, np.zeros(n)])
-        limit = lambda q: np.sqrt(np.maximum(self.reach + norms[q] - 2 * scores[q, -1], 0))
+        # Squared distances are differences of much larger numbers, so their error is in proportion to those.
+        limit = lambda q: np.sqrt(np.maximum(self.reach + norms[q] - 2 * scores[q, -1], 0) + _ROUNDING * (self.reach + norms[q]))
 
         def visit(node: Node, q: np.ndarray) -> None:
             if node.halves is None:
@@ -83,7 +84,7 @@ class VantageTree:
                 some, distance = q[prefer], away[prefer]
                 for half in then:
                     least = np.maximum(distance - half.high, half.low - distance)
-                    go = least * relax <= limit(some) + _SLACK
+                    go = least * relax <= limit(some)
                     if go.any():
                         visit(half, some[go])
 
@@ -94,7 +95,8 @@ class VantageTree:
         """Compare queries ``q`` with all rows of a leaf and keep the best."""
         found = queries[q] @ self.vectors[leaf.start : leaf.stop].T
         found[query_ids[q, None] == self.ids[None, leaf.start : leaf.stop]] = -np.inf
-        better = (found >= scores[q, -1:] - _SLACK) & (found > -np.inf)
+        slack = _ROUNDING * np.sqrt(self.reach * (queries[q] * queries[q]).sum(axis=1, keepdims=True))
+        better = (found >= scores[q, -1:] - slack) & (found > -np.inf)
         some = np.flatnonzero(better.any(axis=1))
         for i in some:
             query, at = q[i], leaf.start + np.flatnonzero(better[i])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from seismic_spark.llm.vector_search import nearest
 
@@ -35,3 +36,18 @@ def test_relaxed_search_keeps_its_recall_and_few_rows_are_all_found(spark):
     few = table.filter("id < 4")
     assert nearest(few, few, k=10).count() == 12
     assert nearest(few.limit(0), few, k=10).count() == 0
+
+
+@pytest.mark.parametrize("length", [1.0, 1e8, 1e-5])
+def test_many_equal_vectors_of_one_length(spark, length):
+    rng = np.random.default_rng(5)
+    kinds = rng.normal(size=(20, 16))
+    kinds *= length / np.linalg.norm(kinds, axis=1, keepdims=True)
+    vectors = kinds[rng.integers(0, 20, 4000)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vector array<double>")
+    found = {(r.query_id, r["rank"]): r.id for r in nearest(table, table.filter("id % 20 = 0"), k=20, shard_rows=1500).collect()}
+    assert len(found) == 200 * 20
+    for q in range(0, 4000, 20):
+        scores = (vectors * vectors[q]).sum(axis=1)
+        scores[q] = -np.inf
+        assert [found[q, k] for k in range(1, 21)] == np.lexsort((np.arange(4000), -scores))[:20].tolist()
