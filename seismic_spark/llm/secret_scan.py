@@ -55,6 +55,7 @@ RULES = (
 
 MASK = "<secret>"
 _MAX_WORDS = 64
+_BLOCK = 256
 
 
 def _words(items) -> set[str] | None:
@@ -121,55 +122,94 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     return per_document.select("doc_id", kinds.alias("may")).filter(F.size("may") > 0)
 
 
+_SPANS = "array<struct<start: int, order: int, end: int, kind: string>>"
+_NO_SPANS = f"cast(array() as {_SPANS})"
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """Array of (start, order, end, kind) of the rule's matches."""
+    """Array of (start, order, end, kind) of the rule's matches.
+
+    Running sums over the matches and the texts between them give the places. An array that grows is copied each
+    time, so spans are gathered in blocks, which are then moved to their places and joined.
+    """
     pattern = F.lit(rule.pattern)
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.transform(F.split(text, rule.pattern, -1), F.length)
     checked = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else hits
-    total = lambda lengths: F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
-    joined = F.transform(
-        F.arrays_zip(hits.alias("hit"), checked.alias("checked")),
-        lambda x, i: F.struct(
-            (total(F.slice(between, F.lit(1), i + 1)) + total(F.transform(F.slice(hits, F.lit(1), i), F.length))).alias("start"),
-            F.lit(order).alias("order"),
-            F.length(x["hit"]).alias("size"),
-            F.length(x["checked"]).alias("checked"),
+    between = F.split(text, rule.pattern, -1)
+    parts = F.transform(
+        F.arrays_zip(between.alias("before"), hits.alias("hit"), checked.alias("checked")),
+        lambda x: F.struct(
+            F.length(x["before"]).alias("before"), F.length(x["hit"]).alias("hit"), (F.length(x["checked"]) >= rule.min_chars).alias("long")
         ),
     )
-    return F.transform(
-        F.filter(joined, lambda x: x["checked"] >= rule.min_chars),
-        lambda x: F.struct(x["start"], x["order"], (x["start"] + x["size"]).alias("end"), F.lit(rule.kind).alias("kind")),
-    )
 
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+
+    def add(state: Column, part: Column) -> Column:
+        start = state["at"] + part["before"]
+        end = start + F.coalesce(part["hit"], F.lit(0))  # none after the last match
+        longer = F.when(part["long"], F.array_append(state["spans"], span(start, end))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), longer.alias("spans"))
+
+    def place(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(state["at"] + s["start"], state["at"] + s["end"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.array_append(state["blocks"], moved).alias("blocks"))
+
+    nothing = F.expr(f"named_struct('at', 0, 'spans', {_NO_SPANS})").cast(f"struct<at: int, spans: {_SPANS}>")
+    nowhere = F.expr(f"named_struct('at', 0, 'blocks', cast(array() as array<{_SPANS}>))").cast(f"struct<at: int, blocks: array<{_SPANS}>>")
+
+    def in_blocks(all_parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_parts), F.lit(_BLOCK))
+        blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(all_parts, first, F.lit(_BLOCK)), nothing, add))
+        return F.flatten(F.aggregate(blocks, nowhere, place, lambda state: state["blocks"]))
 
-_NO_SPANS = "cast(array() as array<struct<start: int, order: int, end: int, kind: string>>)"
+    # As the variable of a function, the array of parts is worked out once and not again for each block.
+    return F.transform(F.array(parts), in_blocks)[0]
 
 
 def with_secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``secret_spans``, an array of (start, order, end, kind) in order, to rows with ``doc_id`` and ``text``."""
     kept = documents.drop("secret_spans")
-    found = candidates(kept, rules).select(F.col("doc_id").alias("_candidate"), F.col("may").alias("_may"))
-    rows = kept.join(found, kept["doc_id"].eqNullSafe(found["_candidate"]), "left")
+    longer = "_" * max(map(len, kept.columns))  # than any name the rows have
+    may, candidate = f"may{longer}", f"candidate{longer}"
+    found = candidates(kept, rules).select(F.col("doc_id").alias(candidate), F.col("may").alias(may))
+    rows = kept.join(found, F.col("doc_id").eqNullSafe(F.col(candidate)), "left")
     text = F.coalesce("text", F.lit(""))
     parts = []
     for order, rule in enumerate(rules):
-        searched = F.array_contains("_may", rule.kind) if trigram_query(rule.pattern) else text.rlike(rule.pattern)
+        searched = F.array_contains(may, rule.kind) if trigram_query(rule.pattern) else text.rlike(rule.pattern)
         parts.append(F.when(searched, _spans(text, rule, order)).otherwise(F.expr(_NO_SPANS)))
-    return rows.withColumn("secret_spans", F.array_sort(F.concat(*parts))).drop("_candidate", "_may")
+    return rows.withColumn("secret_spans", F.array_sort(F.concat(*parts))).drop(may, candidate)
 
 
 def masked(text: str = "text", spans: str = "secret_spans", mask: str = MASK) -> Column:
-    """The text with every span, or run of overlapping spans, replaced by ``mask``."""
-    return F.expr(f"""
-        CASE WHEN size({spans}) > 0 THEN aggregate(
-            {spans}, named_struct('at', 0, 'done', ''),
-            (a, s) -> CASE
-                WHEN s.start >= a.at THEN
-                    named_struct('at', s.end, 'done', a.done || substring({text}, a.at + 1, s.start - a.at) || '{mask}')
-                ELSE named_struct('at', greatest(a.at, s.end), 'done', a.done) END,
-            a -> a.done || substring({text}, a.at + 1))
-        ELSE {text} END""")
+    """The text with every span, or run of overlapping spans, replaced by ``mask``.
+
+    Finding a place in a text means counting from its start, so the text is cut up for blocks of spans first.
+    """
+    whole = F.col(text)
+    strings = "cast(array() as array<string>)"
+    nothing = F.expr(f"named_struct('at', 0, 'done', {strings})").cast("struct<at: int, done: array<string>>")
+
+    def add_block(state: Column, block: Column) -> Column:
+        reach = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        stretch = F.substring(whole, state["at"] + 1, reach - state["at"])
+        first = F.struct(state["at"].alias("at"), F.expr(strings).alias("done")).cast("struct<at: int, done: array<string>>")
+
+        def add(inner: Column, span: Column, part: Column) -> Column:
+            before = F.concat(F.substring(part, inner["at"] - state["at"] + 1, span["start"] - inner["at"]), F.lit(mask))
+            done = F.when(span["start"] >= inner["at"], F.array_append(inner["done"], before)).otherwise(inner["done"])
+            return F.struct(F.greatest(inner["at"], span["end"]).alias("at"), done.alias("done"))
+
+        replaced = F.transform(
+            F.array(stretch), lambda part: F.aggregate(block, first, lambda a, s: add(a, s, part), lambda a: F.array_join(a["done"], ""))
+        )[0]
+        return F.struct(reach.alias("at"), F.array_append(state["done"], replaced).alias("done"))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(spans), F.lit(_BLOCK)), lambda first: F.slice(spans, first, F.lit(_BLOCK)))
+    rest = lambda a: F.array_join(F.array_append(a["done"], F.substring(whole, a["at"] + 1, F.length(whole))), "")
+    return F.when(F.size(spans) > 0, F.aggregate(blocks, nothing, add_block, rest)).otherwise(whole)
 
 
 def span_list(spans: str = "secret_spans", kinds: int | None = None) -> Column:

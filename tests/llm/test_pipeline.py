@@ -16,6 +16,7 @@ def test_stages_take_effect(spark, tmp_path):
     texts[6] += " password: made4up4test"  # invented for the test
     rows = [(i, t, "s1" if i % 2 else None, len(t), "own") for i, t in enumerate(texts)] + [(40, "too short", "s1", 9, "own"), (41, None, "s1", None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint, kept string")
+    docs = docs.selectExpr("*", *(f"'own' AS {name}" for name in ("start", "slot", "_id", "_may", "simhash", "_source")))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id bigint, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
