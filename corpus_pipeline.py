@@ -43,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
     Rows that repeat entirely in id and text are one document; rows without an id all stay.
     """
-    groups = simhash.simhash_groups(docs, shingle_words=4, distance=4)
+    groups = simhash.simhash_groups(docs.select(*_OWN), shingle_words=4, distance=4)
     first = groups.filter("doc_id = component_id").select("doc_id")
     named = docs.filter("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.filter("doc_id IS NULL"))
@@ -58,7 +58,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Put the documents in an order that interleaves the sources by their target weights."""
-    return _restored(mixing.in_mixed_order(_set_apart(docs), mixing.mixed_slots(docs)), docs)
+    return _restored(mixing.in_mixed_order(_set_apart(docs), mixing.mixed_slots(docs.select(*_OWN))), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -68,9 +68,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     keep the order of rows between them, so the places are worked out again from the documents.
     """
     ranks = bpe.read_ranks(queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    docs = docs.select(*_OWN)
     places = mixing.mixed_slots(docs).select(F.col("doc_id").alias("_id"), "slot", "start")
     placed = docs.join(places, docs["doc_id"].eqNullSafe(places["_id"]))
-    texts = placed.select("doc_id", docs["source"], "slot", "start", F.coalesce("text", F.lit("")).alias("text"))
+    texts = placed.select("doc_id", "source", "slot", "start", F.coalesce("text", F.lit("")).alias("text"))
     decoded = bpe.with_decoded(bpe.with_token_ids(texts, ranks), ranks)
     return decoded.select(
         "doc_id",
