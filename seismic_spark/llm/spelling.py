@@ -92,7 +92,7 @@ def one_edit_apart(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``word``, ``n``, ``near`` and ``near_n`` for each word and each other word one edit away, in both directions.
+    """``word``, ``near`` and ``near_n`` for each word and each other word one edit away, in both directions.
 
     ``words`` has distinct ``word`` and ``n``; words are made of ``LETTERS`` without A to Z.
     """
@@ -117,11 +117,11 @@ def near_words(words: DataFrame) -> DataFrame:
                 if batch.column("alone")[row].as_py():
                     one, other = one[one < other], other[one < other]
                 if len(one):
-                    columns = [*guests.take(pa.array(one)).flatten(), *hosts.take(pa.array(other)).flatten()]
-                    yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "near", "near_n"])
+                    pair = guests.take(pa.array(one)).flatten(), hosts.take(pa.array(other)).flatten()
+                    for (word, _), (near, near_n) in (pair, pair[::-1]):
+                        yield pa.RecordBatch.from_arrays([word, near, near_n], names=["word", "near", "near_n"])
 
-    pairs = met.mapInArrow(compare, "word string, n bigint, near string, near_n bigint")
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return met.mapInArrow(compare, "word string, near string, near_n bigint")
 
 
 def spelling_variants(words: DataFrame, ratio: int = 5) -> DataFrame:
