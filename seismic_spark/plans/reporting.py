@@ -1,4 +1,4 @@
-"""How networks report: completeness, revisions and delays of the feed."""
+"""How networks report: completeness, revisions and delays of the feed, the catalog's history, and how alerts did."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismic_spark.functions.columns import nan_to_null
+from seismic_spark.operators import alerts, history
 from seismic_spark.plans.common import current, table
+from seismic_spark.session import fresh_dir
 
 _BIN = 100_000  # a tenth of a magnitude in millionths
 
@@ -115,3 +117,49 @@ SELECT net, date, count(*) AS events, min(delay) FILTER (100 * k >= 50 * n) AS p
        min(delay) FILTER (100 * k >= 90 * n) AS p90_s, min(delay) FILTER (100 * k >= 99 * n) AS p99_s,
        max(delay) AS max_s, count(*) FILTER (delay > 86400) AS over_1_day
 FROM r GROUP BY net, date"""
+
+
+def catalog_history(spark: SparkSession, base_dir: str, first_load_until: str = "2025-07-01") -> DataFrame:
+    """Every version of an event with the period in which it was current, from a stored history table.
+
+    Downloads taken before ``first_load_until`` start the table, the later ones are merged into it;
+    ``history.catalog_as_of`` reads the catalog of any moment from the result.
+    """
+    feed = table(spark, base_dir, "quake_feed", ["id", "updated", "fetched_at", *history.VALUES])
+    folder = fresh_dir(spark, "catalog_history")
+    early = F.col("fetched_at") < F.lit(first_load_until).cast("timestamp")
+    for downloads in (feed.filter(early), feed.filter(~early)):
+        history.merge_into_history(downloads, folder)
+    return history.read_history(spark, folder)
+
+
+CATALOG_HISTORY_SQL = """WITH v AS (
+  SELECT * FROM quake_feed QUALIFY row_number() OVER (PARTITION BY id, updated ORDER BY fetched_at) = 1),
+m AS (SELECT a.id, a.fetched_at AS moment, max(b.updated) AS updated
+      FROM v a JOIN v b ON a.id = b.id AND b.fetched_at <= a.fetched_at GROUP BY ALL),
+p AS (SELECT id, updated, min(moment) AS valid_from FROM m GROUP BY ALL)
+SELECT id, updated, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+       time, latitude, longitude, depth, CASE WHEN isnan(mag) THEN NULL ELSE mag END AS mag, place, status
+FROM p JOIN v USING (id, updated)"""
+
+
+def alert_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per monitored site, how many alerts were sent, proved false, were missing, or came before the strong shaking."""
+    feed = table(spark, base_dir, "quake_feed", ["id", "updated", "fetched_at", "time", "mag", "latitude", "longitude"])
+    return alerts.alert_performance(feed, table(spark, base_dir, "watch_sites", ["site_id", "lat", "lon"]))
+
+
+ALERT_PERFORMANCE_SQL = """WITH f AS (
+  SELECT *, epoch_us(time) AS t FROM quake_feed WHERE mag >= 5 AND NOT isnan(mag) AND latitude IS NOT NULL AND longitude IS NOT NULL),
+a AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, updated) = 1),
+c AS (SELECT * FROM (SELECT * FROM quake_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC, fetched_at) = 1)
+      WHERE mag >= 5 AND NOT isnan(mag)),
+r AS (SELECT id, latitude, longitude, t, epoch_us(fetched_at) AS fetched, true AS sent FROM a
+      UNION ALL SELECT id, latitude, longitude, NULL, NULL, false FROM c),
+d AS (SELECT *, sqrt((CASE WHEN abs(lon - longitude) > 180 THEN 360 - abs(lon - longitude) ELSE lon - longitude END
+                      * 111 * cos(radians(lat))) ** 2 + ((lat - latitude) * 111) ** 2) AS km FROM watch_sites, r),
+p AS (SELECT site_id, id, bool_or(sent) AS sent, bool_or(NOT sent) AS needed, coalesce(bool_or(fetched < t + km / 3.5 * 1e6), false) AS early
+      FROM d WHERE km <= 500 GROUP BY ALL)
+SELECT site_id, count(*) FILTER (sent) AS sent, count(*) FILTER (sent AND NOT needed) AS false_alerts,
+       count(*) FILTER (needed AND NOT sent) AS missed, count(*) FILTER (sent AND needed AND early) AS in_time
+FROM watch_sites LEFT JOIN p USING (site_id) GROUP BY site_id"""

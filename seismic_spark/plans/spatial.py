@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from seismic_spark.operators import alerts as AL
 from seismic_spark.operators import spatial as SP
+from seismic_spark.operators import tiles as T
 from seismic_spark.operators.filters import EVERYTHING, Selection
 from seismic_spark.plans.common import CURRENT_CATALOG_CTE, current, table
+from seismic_spark.session import fresh_dir
 
 
 def grid_cell_assignment(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -186,3 +188,19 @@ a AS (SELECT c.id, c.mag, arg_min(k.cluster, ((c.latitude - k.latitude) ** 2 + (
       GROUP BY c.id, c.mag)
 SELECT k.cluster, k.latitude, k.longitude, count(*) AS count, avg(a.mag) AS avg_magnitude
 FROM a JOIN cluster_centres k USING (cluster) GROUP BY k.cluster, k.latitude, k.longitude"""
+
+
+def map_tiles(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Events per map tile and zoom with the strongest one to draw; written with a folder per zoom."""
+    events = current(spark, base_dir, ["time", "mag", "latitude", "longitude"], selection)
+    return T.write_tiles(T.map_tiles(events), fresh_dir(spark, "map_tiles"))
+
+
+MAP_TILES_SQL = f"""WITH {CURRENT_CATALOG_CTE},
+t AS (SELECT CAST(zoom AS INT) AS zoom, id, time, mag,
+             floor(pow(2, zoom) * (longitude + 180) / 360) AS x,
+             floor(pow(2, zoom) * (1 - CASE WHEN abs(latitude) = 90 THEN sign(latitude) * 9 ELSE asinh(tan(radians(latitude))) END / pi()) / 2) AS y
+      FROM cur, range(0, 13) z(zoom) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+i AS (SELECT * REPLACE (CAST(greatest(0, least(pow(2, zoom) - 1, x)) AS INT) AS x, CAST(greatest(0, least(pow(2, zoom) - 1, y)) AS INT) AS y) FROM t)
+SELECT zoom, x, y, count(*) OVER tile AS count, id AS top_id, mag AS max_mag FROM i WINDOW tile AS (PARTITION BY zoom, x, y)
+QUALIFY row_number() OVER (PARTITION BY zoom, x, y ORDER BY mag DESC NULLS LAST, time DESC, id) = 1"""
