@@ -8,8 +8,10 @@ container around it that scores higher, as where an article goes on outside the
 on which that holds less than half of what its own best container scores uses its own.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are known by
-tag, class, id or role and never extracted; headings in the header of an article are. Classes that only
-mention such a part, as wrappers with "has-sidebar" do, do not condemn what holds most of the page's text. Character
+tag, class, id or role and never extracted. Classes that only
+mention such a part, as wrappers with "has-sidebar" do, do not condemn what holds most of the page's text. An article
+that starts without a heading gets the one shortly before it, with the lines between them, as where title and date stand in
+parts of their own or in a header beside the article; headers with menus, and those of the whole page, are the site's. Character
 references are decoded, white space (line breaks included) inside a block becomes one
 space, and blocks are joined by line feeds. Null and empty pages have an empty text;
 pages without a host vote together.
@@ -19,7 +21,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,13 +39,14 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""(?:^|[\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is not text of the page.
-UNSEEN = frozenset("script style template noscript iframe svg math object textarea title select audio video canvas".split())
+UNSEEN = frozenset("script style template noscript iframe svg math object textarea title select button audio video canvas".split())
 #: Of these, the ones in which nothing but their closing tag is markup.
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I) for tag in "script style noscript iframe textarea title".split()}
 #: Elements that hold other blocks and so form paths.
 CONTAINERS = frozenset("body div section article main table tr td ul ol dl aside nav header footer form menu dialog figure details fieldset center".split())
 #: Elements that hold running text.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote dt dd th td figcaption address summary caption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BREAKS = CONTAINERS | TEXT_BLOCKS | {"hr", "html", "head", "tbody", "thead", "tfoot", "option", "legend"}
 BOILERPLATE_TAGS = frozenset("nav aside footer form menu dialog".split())
 #: Words in a class, id or role that mark boilerplate.
@@ -56,46 +60,149 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    path: str
+    container: int
     text: str
     link_chars: int
-    running: bool
+    element: str
     boilerplate: bool
+    title: bool = False  # boilerplate only for standing in a header, which may be the article's
 
 
+@dataclass
+class Containers:
+    """The tree of a page's containers, as numbers; those with equal paths are one.
+
+    Parents have smaller numbers than what is in them. Number 0 is the page.
+    """
+
+    parents: list[int] = field(default_factory=lambda: [0])
+    labels: list[str] = field(default_factory=lambda: [""])
+    depths: list[int] = field(default_factory=lambda: [0])
+    numbers: dict[tuple[int, str], int] = field(default_factory=dict)
+
+    def inside(self, parent: int, label: str) -> int:
+        """The container with this label in ``parent``, a new one the first time."""
+        number = self.numbers.setdefault((parent, label), len(self.parents))
+        if number == len(self.parents):
+            self.parents.append(parent)
+            self.labels.append(label)
+            self.depths.append(self.depths[parent] + 1)
+        return number
+
+    def around(self, number: int) -> list[int]:
+        """The container itself and all that hold it, from the inside out."""
+        found = [number]
+        while found[-1]:
+            found.append(self.parents[found[-1]])
+        return found
+
+    def path(self, number: int) -> str:
+        return "/".join(self.labels[n] for n in reversed(self.around(number)))
+
+    def find(self, path: str) -> int | None:
+        number: int | None = 0
+        for label in path.split("/")[1:]:
+            number = None if number is None else self.numbers.get((number, label))
+        return number
+
+    def nearest(self, marked: set[int]) -> list[int]:
+        """For each container the innermost of the ``marked`` ones that it is or lies in, else -1."""
+        found = [0 if 0 in marked else -1]
+        for number in range(1, len(self.parents)):
+            found.append(number if number in marked else found[self.parents[number]])
+        return found
+
+
+class Page(NamedTuple):
+    blocks: list[Block]
+    containers: Containers
+
+
+@dataclass
 class Suspect:
-    """A container with a boilerplate word in a class, id or role, and the running text in it.
+    """A header, or a container with a boilerplate word in a class, id or role, and the running text in it.
 
-    ``named`` if a whole name says so, as "sidebar" does and "no-sidebar" does not.
+    ``named`` if a whole name says so, as "sidebar" does and "no-sidebar" does not; ``header`` if nothing
+    but a header is named, which an article can have too.
     """
 
-    def __init__(self, named: bool):
-        self.named, self.headline, self.chars = named, False, 0
+    outer: int
+    tag: str
+    named: bool
+    header: bool
+    headline: bool = False
+    menu: bool = False
+    chars: int = 0
 
     def is_boilerplate(self, page_chars: int) -> bool:
         """Not if it holds most of the page's running text; one that is named so must hold the headline too."""
-        return 2 * self.chars <= page_chars or (self.named and not self.headline)
+        return self.tag == "header" or 2 * self.chars <= page_chars or (self.named and not self.headline)
+
+
+@dataclass
+class Open:
+    """An element whose end has not come yet."""
 
+    tag: str = ""
+    container: int = 0
+    boilerplate: bool = False
+    suspect: int = -1
+    in_article: bool = False
+    in_main: bool = False
 
-def _suspect(tag: str, names: list[str], around: list[str]) -> Suspect | None:
+
+def _suspect(tag: str, names: list[str], around: Open) -> Suspect | None:
     """Pages and articles are none, whatever their classes; articles in an article are comments or teasers."""
-    if tag in ("body", "main") or (tag == "article" and "article" not in around):
+    if tag in ("body", "main") or (tag == "article" and not around.in_article):
         return None
-    known = BOILERPLATE_WORDS - {"header"} if "article" in around or "main" in around else BOILERPLATE_WORDS
+    inner = around.in_article or around.in_main
     words = [{w.lower() for w in _WORDS.findall(name)} for value in names for name in value.split()]
-    return Suspect(any(w and w <= known for w in words)) if any(w & known for w in words) else None
+    known = BOILERPLATE_WORDS - {"header"} if inner or tag == "header" else BOILERPLATE_WORDS
+    said = set().union(*words) & known
+    if not said and (inner or tag != "header"):
+        return None
+    return Suspect(around.suspect, "" if inner else tag, any(w and w <= known for w in words), said <= {"header"})
 
 
 def _is_running(block: Block) -> bool:
     size = len(block.text)
-    return not block.boilerplate and 2 * block.link_chars <= size and (block.running or size >= 80)
-
-
-def page_blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, each with the path of the container that holds it."""
+    return not block.boilerplate and 2 * block.link_chars <= size and (block.element in TEXT_BLOCKS or size >= 80)
+
+
+def _judged(blocks: list[Block], around: list[int], suspects: list[Suspect]) -> list[Block]:
+    """The blocks with what their suspects make of them; ``around`` has the innermost suspect of each."""
+    page_chars = 0  # of running text outside headers
+    for block, innermost in zip(blocks, around, strict=True):
+        chars = len(block.text) * _is_running(block)
+        page_chars += chars
+        if innermost >= 0:
+            suspects[innermost].chars += chars
+            suspects[innermost].headline |= block.element == "h1"
+    for suspect in reversed(suspects):  # outer ones come before what is in them
+        if suspect.tag == "header":
+            page_chars -= suspect.chars
+        if suspect.outer >= 0:
+            outer = suspects[suspect.outer]
+            outer.chars += suspect.chars * (suspect.tag != "header")
+            outer.headline |= suspect.headline
+            outer.menu |= suspect.menu
+    verdicts: list[int] = []  # 0 text, 1 a header that may be the article's, 2 boilerplate
+    for suspect in suspects:
+        own = (1 if suspect.header and not suspect.menu else 2) if suspect.is_boilerplate(page_chars) else 0
+        verdicts.append(max(own, verdicts[suspect.outer] if suspect.outer >= 0 else 0))
+    found = [verdicts[i] if i >= 0 else 0 for i in around]
+    return [b._replace(boilerplate=b.boilerplate or v > 0, title=not b.boilerplate and v == 1) for b, v in zip(blocks, found, strict=True)]
+
+
+def page_blocks(page: str) -> Page:
+    """The page's blocks of text in order, each with the container that holds it."""
+    containers = Containers()
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool, tuple[Suspect, ...]]] = [("", "", False, ())]  # tag, path, boilerplate, suspects around
-    suspects: list[tuple[Suspect, ...]] = []  # of each block
+    stack = [Open()]
+    opened: Counter[str] = Counter()
+    suspects: list[Suspect] = []
+    around: list[int] = []  # innermost suspect of each block
+    last_ends: dict[str, int] = {}
     parts: list[str] = []
     links, in_link, element, at, skip = 0, False, "", 0, ""
 
@@ -103,14 +210,16 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(stack[-1][1], text, links, element in TEXT_BLOCKS, stack[-1][2]))
-            suspects.append(stack[-1][3])
-            if element == "h1":
-                for suspect in stack[-1][3]:
-                    suspect.headline = True
+            blocks.append(Block(stack[-1].container, text, links, element, stack[-1].boilerplate))
+            around.append(stack[-1].suspect)
         parts.clear()
         links = 0
 
+    def ends_later(tag: str) -> bool:
+        if tag not in last_ends:
+            last_ends[tag] = max((m.start() for m in re.finditer(f"</{tag}", page, re.I)), default=-1)
+        return last_ends[tag] >= at
+
     while found := _MARKUP.search(page, at):
         if found.start() > at and not skip:
             piece = html.unescape(page[at : found.start()])
@@ -126,7 +235,7 @@ def page_blocks(page: str) -> list[Block]:
         elif skip:
             skip = "" if closing and tag == skip else skip
         elif tag in UNSEEN:
-            skip = tag if opening else ""
+            skip = tag if opening and ends_later(tag) else ""
         elif tag == "a":
             in_link = not closing
         elif tag == "br":
@@ -137,66 +246,98 @@ def page_blocks(page: str) -> list[Block]:
             element = "" if closing else tag
             if tag not in CONTAINERS:
                 continue
-            if closing:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
-            else:
-                names = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(found[3])]
-                classes = sorted(re.sub(r"\d+", "", c) for k, value in names if k == "class" for c in value.split())
-                around = [s[0] for s in stack]
-                in_article = "article" in around or "main" in around
-                bad = stack[-1][2] or tag in BOILERPLATE_TAGS or (tag == "header" and not in_article)
-                suspect = _suspect(tag, [v for _, v in names], around)
-                inside = (*stack[-1][3], suspect) if suspect else stack[-1][3]
-                stack.append((tag, f"{stack[-1][1]}/{'.'.join([tag, *classes])}", bad, inside))
+            if not closing:
+                stack.append(_entered(tag, found[3], stack[-1], containers, suspects))
+                opened[tag] += 1
+            elif opened[tag]:
+                while (left := stack.pop().tag) != tag:
+                    opened[left] -= 1
+                opened[tag] -= 1
     if not skip and at < len(page):
         parts.append(html.unescape(page[at:]))
     flush()
-    page_chars = 0
-    for block, around in zip(blocks, suspects, strict=True):
-        if _is_running(block):
-            page_chars += len(block.text)
-            for suspect in around:
-                suspect.chars += len(block.text)
-    return [
-        b._replace(boilerplate=True) if any(s.is_boilerplate(page_chars) for s in around) else b
-        for b, around in zip(blocks, suspects, strict=True)
-    ]
-
-
-def container_scores(blocks: list[Block]) -> dict[str, int]:
-    """For every container: characters of running text in it, less those of links and boilerplate."""
-    scores: defaultdict[str, int] = defaultdict(int)
-    for block in blocks:
+    return Page(_judged(blocks, around, suspects), containers)
+
+
+def _entered(tag: str, attributes: str, outer: Open, containers: Containers, suspects: list[Suspect]) -> Open:
+    names = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)]
+    classes = sorted(re.sub(r"[\d/]+", "", c) for k, value in names if k == "class" for c in value.split())
+    suspect = _suspect(tag, [v for _, v in names], outer)
+    if suspect:
+        suspects.append(suspect)
+    innermost = len(suspects) - 1 if suspect else outer.suspect
+    if tag in BOILERPLATE_TAGS and innermost >= 0:
+        suspects[innermost].menu = True
+    return Open(
+        tag,
+        containers.inside(outer.container, ".".join([tag, *classes])),
+        outer.boilerplate or tag in BOILERPLATE_TAGS,
+        innermost,
+        outer.in_article or tag == "article",
+        outer.in_main or tag == "main",
+    )
+
+
+def container_scores(page: Page) -> dict[int, int]:
+    """For every container with text: characters of running text in it, less those of links and boilerplate."""
+    scores: dict[int, int] = {}
+    for block in page.blocks:
         size = len(block.text)
-        good = _is_running(block)
-        path = block.path
-        while True:
-            scores[path] += size if good else -size
-            if not path:
-                break
-            path = path.rpartition("/")[0]
+        scores[block.container] = scores.get(block.container, 0) + (size if _is_running(block) else -size)
+    for number in range(len(page.containers.parents) - 1, 0, -1):
+        if number in scores:
+            parent = page.containers.parents[number]
+            scores[parent] = scores.get(parent, 0) + scores[number]
     return scores
 
 
-def best_container(blocks: list[Block]) -> str:
-    """The container with the highest score; of equals the innermost."""
-    scores = container_scores(blocks)
-    return max(scores, key=lambda path: (scores[path], path.count("/"), path), default="")
+def _best(page: Page, scores: dict[int, int]) -> int:
+    """The container with the highest score; of equals the innermost, then the first."""
+    return max(scores, key=lambda number: (scores[number], page.containers.depths[number], -number), default=0)
+
+
+def best_container(page: Page) -> str:
+    """The path of the page's best container."""
+    return page.containers.path(_best(page, container_scores(page)))
+
+
+def _title_blocks(page: Page, chosen: int, first: int) -> list[Block]:
+    """The heading that belongs to an article starting at block ``first`` without one, and what stands between them.
+
+    It is the one that shares the innermost container with the article; headers of the page's body are the site's.
+    """
+    containers = page.containers
+    marked = {n for n in containers.around(chosen) if n}
+    shared = containers.nearest(marked)
+    whole_page = {n for n in marked if containers.labels[n].split(".")[0] == "body"}
+
+    def usable(block: Block) -> bool:
+        return not block.boilerplate or (block.title and shared[block.container] not in whole_page and shared[block.container] > 0)
+
+    depth = [containers.depths[max(shared[b.container], 0)] for b in page.blocks[:first]]
+    headings = [i for i, b in enumerate(page.blocks[:first]) if b.element in ("h1", "h2") and usable(b)]
+    if not headings:
+        return []
+    start = max(headings, key=lambda i: (depth[i], page.blocks[i].element == "h1", -i))
+    return [b for i, b in enumerate(page.blocks[start:first], start) if usable(b) and depth[i] >= depth[start]]
 
 
-def main_text(page: str, consensus: str | None) -> str:
+def main_text(html_text: str, consensus: str | None) -> str:
     """The text of the page's blocks inside the host's container or a better one around it, or inside its own best one."""
-    blocks = page_blocks(page)
-    scores, chosen = container_scores(blocks), best_container(blocks)
-    if consensus is not None and consensus in scores:
-        around = [consensus[:i] for i, c in enumerate(f"{consensus}/") if c == "/"]
-        host = max(around, key=lambda path: (scores[path], len(path)))
+    page = page_blocks(html_text)
+    scores = container_scores(page)
+    chosen = _best(page, scores)
+    usual = page.containers.find(consensus) if consensus is not None else None
+    if usual in scores:
+        host = max(page.containers.around(usual), key=lambda number: (scores[number], page.containers.depths[number]))
         if 2 * scores[host] >= max(scores[chosen], 1):
             chosen = host
-    inside = (b for b in blocks if not b.boilerplate and (b.path == chosen or b.path.startswith(f"{chosen}/")))
-    return "\n".join(b.text for b in inside)
+    inside = page.containers.nearest({chosen})
+    kept = [i for i, b in enumerate(page.blocks) if not b.boilerplate and inside[b.container] == chosen]
+    blocks = [page.blocks[i] for i in kept]
+    if blocks and blocks[0].element not in HEADINGS:
+        blocks = _title_blocks(page, chosen, kept[0]) + blocks
+    return "\n".join(b.text for b in blocks)
 
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
