@@ -15,6 +15,7 @@ import numpy as np
 from seismic_spark.llm.arrow_text import mixed, rolling_sums, span_hashes
 
 _PLACE_BITS = 26
+_PIECE = 1 << 24  # windows looked at together; their places must fit the bits
 
 
 class Segments(NamedTuple):
@@ -27,23 +28,30 @@ class Segments(NamedTuple):
     content: np.ndarray  # hash of all items that the windows cover
 
 
+def _smallest_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes, the place of the smallest; the leftmost of those that agree but for the low bits."""
+    places = np.empty(len(hashes) - width + 1, np.int64)
+    for first in range(0, len(places), _PIECE):
+        piece = hashes[first : first + _PIECE + width - 1]
+        least = (piece >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | np.arange(len(piece), dtype=np.uint64)
+        reach = 1
+        while 2 * reach <= width:
+            least = np.minimum(least[:-reach], least[reach:])
+            reach *= 2
+        if reach < width:
+            least = np.minimum(least[: len(least) - (width - reach)], least[width - reach :])
+        places[first : first + _PIECE] = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64) + first
+    return places
+
+
 def segments(values: np.ndarray, offsets: np.ndarray, length: int, run: int) -> Segments:
     """Segments of texts whose items are ``values`` (uint64), with anchors of ``run`` items."""
     sums = rolling_sums(values)
     none = np.zeros(0, np.int64)
     if len(values) < length:
         return Segments(none, none, none, none, none)
-    at = np.arange(len(values) - run + 1)
-    runs = span_hashes(sums, slice(0, len(at)), slice(run, len(values) + 1))
-    # The place in the low bits makes the leftmost of equal runs the smallest.
-    least = (runs >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | at.astype(np.uint64)
-    width, reach = length - run + 1, 1
-    while 2 * reach <= width:
-        least = np.minimum(least[:-reach], least[reach:])
-        reach *= 2
-    if reach < width:
-        least = np.minimum(least[: len(least) - (width - reach)], least[width - reach :])
-    chosen = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+    runs = span_hashes(sums, slice(0, len(values) - run + 1), slice(run, len(values) + 1))
+    chosen = _smallest_places(runs, length - run + 1)
 
     sizes = np.diff(offsets)
     first = np.repeat(offsets[:-1], np.maximum(sizes - length + 1, 0))
