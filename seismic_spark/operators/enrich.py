@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from seismic_spark.functions import columns as C
 
 
-def parse_time(df: DataFrame, column: str = "time") -> DataFrame:
-    """ISO-8601 text in UTC to timestamp; unparseable text becomes null."""
-    return df.withColumn(column, C.instant(column))
-
-
 def calendar_columns(time: str = "time") -> dict:
     """UTC calendar expressions of ``time`` keyed by output column name."""
     t = F.col(time)

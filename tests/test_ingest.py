@@ -201,9 +201,9 @@ def test_validation_counts_every_check(spark):
     }
 
 
-def test_parse_time_sets_unreadable_text_to_null(spark):
-    from seismic_spark.operators.enrich import parse_time
+def test_unreadable_times_are_null(spark):
+    from seismic_spark.functions.columns import instant
 
     df = spark.createDataFrame([("2025-01-02T03:04:05.678Z",), ("oops",), (None,)], "time STRING")
-    got = [r.time for r in parse_time(df).collect()]
+    got = [r.time for r in df.select(instant("time").alias("time")).collect()]
     assert got == [dt.datetime(2025, 1, 2, 3, 4, 5, 678000), None, None]
