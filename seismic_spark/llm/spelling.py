@@ -114,11 +114,11 @@ def near_words(words: DataFrame) -> DataFrame:
             for row in range(batch.num_rows):
                 guests, hosts = (batch.column(c)[row].values for c in ("guests", "words"))
                 one, other = one_edit_apart(_letters(guests.field(0)), _letters(hosts.field(0)))
-                if batch.column("alone")[row].as_py():
-                    one, other = one[one < other], other[one < other]
                 if len(one):
                     pair = guests.take(pa.array(one)).flatten(), hosts.take(pa.array(other)).flatten()
-                    for (word, _), (near, near_n) in (pair, pair[::-1]):
+                    # A block that meets itself, its words perhaps in another order, has each pair in both directions already.
+                    directions = (pair,) if batch.column("alone")[row].as_py() else (pair, pair[::-1])
+                    for (word, _), (near, near_n) in directions:
                         yield pa.RecordBatch.from_arrays([word, near, near_n], names=["word", "near", "near_n"])
 
     return met.mapInArrow(compare, "word string, near string, near_n bigint")

@@ -61,6 +61,24 @@ def test_variants_equal_brute_force(spark, monkeypatch):
         check(rows, counts)
 
 
+def test_order_of_words_does_not_matter(spark):
+    """Tasks may gather the words of a block in another order each time they run."""
+
+    def shuffled(batches):
+        for rows in batches:
+            yield rows.sample(frac=1, random_state=random.SystemRandom().randrange(1 << 32))
+
+    counts = {f"garden{a}{b}": 5 + i for i, (a, b) in enumerate((a, b) for a in "bcfgjm" for b in "bcfgjm")}
+    words = spark.createDataFrame(list(counts.items()), "word string, n bigint").coalesce(1)
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")  # so that both sides of a join gather their own words
+    try:
+        found = [(r.word, r.near, r.near_n) for r in spelling.near_words(words.mapInPandas(shuffled, words.schema)).collect()]
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert sorted(found) == sorted((a, b, counts[b]) for a in counts for b in counts if near(a, b))
+
+
 def test_very_long_words(spark):
     long = "abcdefgé" * 1000
     counts = {long: 100, long[1:]: 5, long[:700] + "x" + long[701:]: 6, long[::-1]: 7}
