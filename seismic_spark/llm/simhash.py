@@ -104,7 +104,8 @@ def _first_shared_bit(difference: Column, distance: int) -> Column:
 def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     """Pairs ``src`` < ``dst`` of the distinct values in ``simhash`` that differ in at most ``distance`` bits.
 
-    The values are spread over all shuffle partitions first, as each one grows into 64 keys.
+    The values are spread over all shuffle partitions first, as each one grows into 64 keys. Spark's estimate of
+    sizes doesn't count that growth, so the join is told to sort both sides instead of collecting one on the driver.
     """
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = prints.select("simhash").repartition(parts, F.xxhash64("simhash"))
@@ -117,7 +118,7 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
         & (F.bit_count(difference) <= distance)
         & (F.col("bit") == _first_shared_bit(difference, distance))
     )
-    return a.join(b, ["bit", "rest"]).filter(near).select("src", "dst")
+    return a.join(b.hint("merge"), ["bit", "rest"]).filter(near).select("src", "dst")
 
 
 def simhash_groups(

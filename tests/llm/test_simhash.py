@@ -7,7 +7,7 @@ import random
 import xxhash
 
 from seismic_spark.operators.components import smallest_reachable
-from seismic_spark.llm.simhash import simhash_groups
+from seismic_spark.llm.simhash import fingerprint_links, simhash_groups
 
 
 def _fingerprint(text: str | None) -> int:
@@ -52,3 +52,11 @@ def test_long_chains_reach_the_smallest_node(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 9), (9, 8), (8, 8)], "src bigint, dst bigint")
     found = {r.node: r.root for r in smallest_reachable(links).collect()}
     assert found == {**{i: 100 for i in range(101, 161)}, 9: 7, 8: 7}
+
+
+def test_keys_of_fingerprints_are_not_broadcast(spark):
+    """Each fingerprint grows into 64 keys, too many for the driver even where the fingerprints are few."""
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS simhash")
+    plan = fingerprint_links(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "BroadcastExchange" not in plan
