@@ -136,5 +136,6 @@ def simhash_groups(
     roots = smallest_reachable(fingerprint_links(prints, distance)).withColumnRenamed("node", "simhash")
     grouped = prints.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("simhash", "component_id")
-    return rows.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    # Both tables grow with the documents, so neither is broadcast.
+    named = grouped.join(smallest.hint("merge"), "root").select("simhash", "component_id")
+    return rows.join(named.hint("merge"), "simhash").select("doc_id", "simhash", "component_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import xxhash
 
@@ -60,3 +61,10 @@ def test_keys_of_fingerprints_are_not_broadcast(spark):
     plan = fingerprint_links(prints, 4)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
     assert "BroadcastExchange" not in plan
+
+
+def test_groups_are_not_broadcast(table):
+    """The groups grow with the documents; they would fill the driver's memory in the end."""
+    groups = simhash_groups(table([(i, f"text number {i}") for i in range(50)]), 4, 4)
+    assert len(groups.collect()) == 50
+    assert not re.search("BroadcastHashJoin.* Inner", groups._jdf.queryExecution().executedPlan().toString())
