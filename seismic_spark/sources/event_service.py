@@ -3,8 +3,9 @@
 ``spark.read.format("event_service")`` splits the requested period into
 half-open time slices, one input partition each, so the requests run in
 parallel on executors. Every request carries all bounds (time, magnitude,
-box) as query parameters and asks for CSV; a slice whose answer reaches the
-row cap is halved and asked again, so no slice is silently truncated. Rows are
+box) as query parameters and asks for CSV, newest events first. When an answer
+reaches the row cap, the next request goes on from its oldest event, so no slice
+is silently truncated and each event is asked for about once. Rows are
 kept only inside their own slice and box, so adjacent slices never share an
 event even though services treat the end time as inclusive.
 
@@ -25,15 +26,16 @@ Options: ``url``, ``start``, ``end`` (ISO dates or instants; end exclusive),
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
+import functools
 import importlib
-import io
-import math
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # Column order and types of the service's CSV catalog format.
@@ -46,7 +48,8 @@ SERVICE_COLUMNS = [
 ]
 _SQL_TYPES = {"ts": "TIMESTAMP", "f": "DOUBLE", "i": "INT", "s": "STRING"}
 SERVICE_SCHEMA = ", ".join(f"`{name}` {_SQL_TYPES[kind]}" for name, kind in SERVICE_COLUMNS)
-_MIN_SLICE = dt.timedelta(seconds=1)
+_ARROW_TYPES = {"ts": pa.timestamp("us", "UTC"), "f": pa.float64(), "i": pa.int32(), "s": pa.string()}
+_ARROW_SCHEMA = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in SERVICE_COLUMNS])
 _MILLISECOND = dt.timedelta(milliseconds=1)
 
 
@@ -76,27 +79,29 @@ def _named_transport(spec: str) -> Transport:
     return getattr(importlib.import_module(module), attr)
 
 
-def _convert(kind: str, text: str):
-    if text == "":
-        return None
-    if kind == "ts":
-        return _instant(text)
-    if kind == "f":
-        return float(text)
-    if kind == "i":
-        return int(text)
-    return text
-
-
-def parse_service_csv(text: str) -> list[tuple]:
-    """Typed rows of a CSV answer, matched to columns by its header."""
+def parse_service_csv(text: str) -> pa.Table:
+    """Typed rows of a CSV answer, matched to columns by its header; empty fields are null."""
     body = text.lstrip("\ufeff")
     if not body.strip():
-        return []
-    reader = csv.DictReader(io.StringIO(body))
-    rows = []
-    for record in reader:
-        rows.append(tuple(_convert(kind, record.get(name) or "") for name, kind in SERVICE_COLUMNS))
+        return _ARROW_SCHEMA.empty_table()
+    data = body.encode("utf-8")
+    times = [name for name, kind in SERVICE_COLUMNS if kind == "ts"]
+    rows = pa.csv.read_csv(
+        pa.BufferReader(data),
+        read_options=pa.csv.ReadOptions(use_threads=False, block_size=len(data) + 1),
+        parse_options=pa.csv.ParseOptions(newlines_in_values=True),
+        convert_options=pa.csv.ConvertOptions(
+            column_types={**dict(zip(_ARROW_SCHEMA.names, _ARROW_SCHEMA.types)), **dict.fromkeys(times, pa.string())},
+            include_columns=_ARROW_SCHEMA.names,
+            include_missing_columns=True,
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )
+    for name in times:  # those without an offset are in UTC
+        zoned = pc.match_substring_regex(rows[name], r":.*(Z|[+-][0-9:]+)$")
+        text = pc.if_else(zoned, rows[name], pc.binary_join_element_wise(rows[name], "Z", ""))
+        rows = rows.set_column(rows.column_names.index(name), name, text.cast(_ARROW_TYPES["ts"]))
     return rows
 
 
@@ -152,31 +157,23 @@ class EventServiceReader(DataSourceReader):
             "offset": offset,
         }
 
-    def _keep(self, row: tuple, t0: dt.datetime, t1: dt.datetime) -> bool:
-        o = self.options
-        time, lat, lon, mag = row[0], row[1], row[2], row[4]
-        if time is None or not (t0 <= time < t1):
-            return False
-        if mag is not None and not math.isnan(mag):
-            if o.get("min_magnitude") is not None and mag < float(o["min_magnitude"]):
-                return False
-            if o.get("max_magnitude") is not None and mag > float(o["max_magnitude"]):
-                return False
-        elif o.get("min_magnitude") is not None or o.get("max_magnitude") is not None:
-            return False
-        if "min_latitude" in o or "max_latitude" in o:
-            if lat is None or not float(o.get("min_latitude", -90)) <= lat <= float(o.get("max_latitude", 90)):
-                return False
-        if "min_longitude" in o or "max_longitude" in o:
-            west, east = float(o.get("min_longitude", -180)), float(o.get("max_longitude", 180))
-            if lon is None:
-                return False
-            inside = west <= lon <= east if west <= east else (lon >= west or lon <= east)
-            if not inside:
-                return False
-        return True
-
-    def read(self, partition: TimeSlice) -> Iterator[tuple]:
+    def _keep(self, rows: pa.Table, t0: dt.datetime, t1: dt.datetime) -> pa.Table:
+        """The rows of a period inside all bounds; a row without a bounded value is left out."""
+        bound = {name: float(value) for name, value in self.options.items() if name.startswith(("min_", "max_"))}
+        first, end = (pa.scalar(t, _ARROW_TYPES["ts"]) for t in (t0, t1))
+        inside = [pc.greater_equal(rows["time"], first), pc.less(rows["time"], end)]
+        for column, least, most in (("mag", "min_magnitude", "max_magnitude"), ("latitude", "min_latitude", "max_latitude")):
+            if least in bound:
+                inside.append(pc.greater_equal(rows[column], bound[least]))
+            if most in bound:
+                inside.append(pc.less_equal(rows[column], bound[most]))
+        if "min_longitude" in bound or "max_longitude" in bound:
+            west, east = bound.get("min_longitude", -180.0), bound.get("max_longitude", 180.0)
+            both = pc.and_ if west <= east else pc.or_
+            inside.append(both(pc.greater_equal(rows["longitude"], west), pc.less_equal(rows["longitude"], east)))
+        return rows.filter(functools.reduce(pc.and_kleene, inside))
+
+    def read(self, partition: TimeSlice) -> Iterator[pa.RecordBatch]:
         o = self.options
         cap = int(o.get("row_cap", "20000"))
         timeout_s = float(o.get("timeout_s", "60"))
@@ -186,23 +183,24 @@ class EventServiceReader(DataSourceReader):
                 return self.transport(o.get("url", ""), params)
             return http_transport(o["url"], params, timeout_s)
 
-        start, end = _instant(partition.start), _instant(partition.end)
-        pending = [(start, end, box) for box in self._boxes()]
-        while pending:
-            t0, t1, box = pending.pop()
-            answer = parse_service_csv(fetch(self._params(t0, t1, box, cap, 1)))
-            if len(answer) >= cap and t1 - t0 > _MIN_SLICE:
-                # The answer may be cut at the cap: ask for each half instead. Requests carry
-                # milliseconds, so the halves meet on a whole one.
-                middle = t0 + (t1 - t0) / 2 // _MILLISECOND * _MILLISECOND
-                pending.extend([(middle, t1, box), (t0, middle, box)])
-                continue
-            yield from (r for r in answer if self._keep(r, t0, t1))
-            offset = 1
-            while len(answer) >= cap:  # too short to halve: page through it
-                offset += cap
-                answer = parse_service_csv(fetch(self._params(t0, t1, box, cap, offset)))
-                yield from (r for r in answer if self._keep(r, t0, t1))
+        start = _instant(partition.start)
+        for box in self._boxes():
+            end, offset = _instant(partition.end), 1
+            while start < end:
+                answer = parse_service_csv(fetch(self._params(start, end, box, cap, offset)))
+                oldest = pc.min(answer["time"]).as_py()
+                if answer.num_rows < cap or oldest is None:
+                    yield from self._keep(answer, start, end).to_batches()
+                    break
+                # The answer may be cut at the cap. Requests carry milliseconds, so the next one
+                # takes the whole millisecond of the oldest event.
+                rest = max(start, oldest.replace(microsecond=oldest.microsecond // 1000 * 1000) + _MILLISECOND)
+                if rest < end:
+                    yield from self._keep(answer, rest, end).to_batches()
+                    end, offset = rest, 1
+                else:  # more events in one millisecond than an answer holds: page through them
+                    yield from self._keep(answer, start, end).to_batches()
+                    offset += cap
 
 
 class EventServiceSource(DataSource):
