@@ -6,9 +6,11 @@ reaches are independent; rates and hazard figures count these only.
 
 Scale: distance and time limits become an equi-join on cells of latitude, longitude and time. Each
 magnitude class has cells twice as wide as its reach, so an earthquake touches at most two per
-axis, while those looking for it visit one cell for each class from their own up. In a
-dense swarm most earthquakes reach nothing that a slightly larger neighbour doesn't reach too;
-they are dropped as possible parents beforehand, so partners do not multiply with the swarm's size.
+axis, while those looking for it visit one cell for each class from their own up. Two steps keep
+partners from multiplying with the catalog's density. In a dense swarm most earthquakes reach nothing that
+a slightly larger neighbour doesn't reach too; they are dropped as possible parents beforehand. And an
+earthquake that shares a small cell with a large one is surely reached by it, so it looks for
+its parent among those at least as large only.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from seismic_spark.functions import columns as C
 LARGEST_CLASS = 9
 _SLACK = 1e-9
 _SUBCELLS = 16
+#: Earthquakes from these magnitudes up are looked for in cells so small that they reach all of their cell.
+_SURE_MAGNITUDES = (3, 5, 6, 7)
 _MICROS_PER_DAY = 86_400e6
 
 
@@ -66,9 +70,34 @@ def _around(band: Column, width: Column) -> Column:
     return F.greatest(F.lit(1), F.floor(360 * _narrowest(band, width) / width))
 
 
+def _within_sure_reach(mag: float) -> Column:
+    """A cell so small that an event of at least this magnitude reaches all of it from any place in it."""
+    km, days = 10 ** (0.1238 * mag + 0.983), 10 ** (0.032 * mag + 2.7389 if mag >= 6.5 else 0.5409 * mag - 0.547)
+    degrees = (1 - 1e-3) * km / C.KM_PER_DEGREE / math.sqrt(2)
+    band = F.floor((F.col("latitude") + 90) / degrees)
+    nearest_equator = F.greatest(F.lit(0.0), F.least(F.abs(band * degrees - 90), F.abs((band + 1) * degrees - 90)) - degrees)
+    around = F.ceil(360 * F.cos(F.radians(nearest_equator)) / degrees)
+    return F.struct(
+        band.alias("band"),
+        F.floor(F.pmod(F.col("longitude") + 180, F.lit(360.0)) * around / 360).alias("place"),
+        F.floor(F.col("day") / ((1 - 1e-3) * days)).alias("period"),
+    )
+
+
+def _with_least_parent(events: DataFrame) -> DataFrame:
+    """Events with ``least``, a magnitude that their parent has at least: their own or that of one that surely reaches them."""
+    rows = events.withColumn("least", F.col("mag"))
+    for mag in _SURE_MAGNITUDES:
+        cell = _within_sure_reach(mag).alias("_cell")
+        largest = events.filter(F.col("mag") >= mag).groupBy(cell).agg(F.max("mag").alias("_largest"))
+        rows = rows.withColumn("_cell", cell).join(largest, "_cell", "left")
+        rows = rows.withColumn("least", F.greatest("least", "_largest")).drop("_cell", "_largest")
+    return rows
+
+
 def _cells_visited(events: DataFrame) -> DataFrame:
-    """A row per event and magnitude class from its own up, with the one cell it lies in."""
-    rows = events.withColumn("class", F.explode(F.sequence(_class(F.col("mag")), F.lit(LARGEST_CLASS))))
+    """A row per event and magnitude class from that of ``least`` up, with the one cell it lies in."""
+    rows = events.withColumn("class", F.explode(F.sequence(_class(F.col("least")), F.lit(LARGEST_CLASS))))
     band = F.floor(F.col("latitude") / _width(F.col("class"), 0))
     rows = rows.withColumn("cy", band)
     around = _around(F.col("cy"), _width(F.col("class"), 0))
@@ -101,14 +130,14 @@ def _possible_parents(events: DataFrame) -> DataFrame:
 
     Every event is compared with the largest one in a small cell around it: what it reaches lies within
     its own reach plus the cell's diagonal, of which longitudes count in full. Cells are sized by class,
-    and larger events also count in the cells of the classes below theirs.
+    and larger events also count in the cells of the class below theirs.
     """
     number = F.col("_class")
     degrees, days = _width(number, 0) / _SUBCELLS, _width(number, 1) / _SUBCELLS
     in_cell = F.struct(number, F.floor(F.col("latitude") / degrees), F.floor(F.col("longitude") / degrees), F.floor(F.col("day") / days))
     own = _class(F.col("mag"))
     largest = (
-        events.withColumn("_class", F.explode(F.sequence(F.lit(0), own)))
+        events.withColumn("_class", F.explode(F.sequence(F.greatest(F.lit(0), own - 1), own)))
         .groupBy(in_cell.alias("_cell"))
         .agg(F.max(F.struct("mag", "km", "days")).alias("_largest"))
     )
@@ -145,21 +174,25 @@ def earthquake_parents(events: DataFrame) -> DataFrame:
         reach_km(F.col("mag")).alias("km"),
         reach_days(F.col("mag")).alias("days"),
     )
-    cells = ["class", "cy", "cx", "ct"]
-    children = _cells_visited(placed).select(*cells, "id", "latitude", "longitude", "micros", "rank").alias("child")
-    parents = _cells_reached(_possible_parents(placed)).select(*cells, "latitude", "longitude", "micros", "rank", "km", "days").alias("parent")
+    # Cells are told apart by a hash: two that share one only meet in vain.
+    cell = F.xxhash64("class", "cy", "cx", "ct").alias("cell")
+    places = placed.select("id", "mag", "latitude", "longitude", "day", "micros")
+    children = _cells_visited(_with_least_parent(places)).select(cell, "id", "latitude", "longitude", "micros", "least").alias("child")
+    parents = _cells_reached(_possible_parents(placed)).select(cell, "latitude", "longitude", "micros", "rank", "km", "days").alias("parent")
     apart = C.flat_km(
         F.col("child.latitude") - F.col("parent.latitude"),
         C.wrap_longitude_delta(F.col("child.longitude") - F.col("parent.longitude")),
         F.col("child.latitude"),
     )
     reached = (
-        (F.col("parent.rank") < F.col("child.rank"))
+        (-F.col("parent.rank.size") >= F.col("child.least"))
         & (F.abs(F.col("child.micros") - F.col("parent.micros")) <= F.col("parent.days") * _MICROS_PER_DAY)
         & (apart <= F.col("parent.km"))
     )
-    found = children.join(parents, cells).filter(reached).groupBy("child.id").agg(F.min("parent.rank").alias("parent"))
+    found = children.join(parents, "cell").filter(reached).groupBy("child.id").agg(F.min("parent.rank").alias("parent"))
+    # Events reach themselves and others of equal size, so the first of all may rank no higher.
+    found = placed.join(found, "id", "left").withColumn("parent", F.when(F.col("parent") < F.col("rank"), F.col("parent")))
     role = (
         F.when(F.col("parent").isNull(), "independent").when(F.col("micros") < F.col("parent.micros"), "foreshock").otherwise("aftershock")
     )
-    return placed.join(found, "id", "left").select("id", F.col("parent.id").alias("parent_id"), role.alias("role"))
+    return found.select("id", F.col("parent.id").alias("parent_id"), role.alias("role"))

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from seismic_spark.operators.declustering import _possible_parents, earthquake_parents, reach_days, reach_km
+from seismic_spark.operators.declustering import _cells_visited, _possible_parents, _with_least_parent, earthquake_parents, reach_days, reach_km
 from seismic_spark.operators.recurrence import site_recurrence
 from seismic_spark.operators.surges import activity_surges
 
@@ -66,6 +66,15 @@ def test_a_denser_swarm_has_hardly_more_possible_parents(spark):
     assert left(64_000) < 2 * left(16_000)
 
 
+def test_events_near_a_large_one_look_among_larger_ones_only(spark):
+    """Small events around one of magnitude 7 can only hang on that or a larger one, so they meet no smaller neighbours."""
+    rows = [(f"e{i}", 7.2 if i == 0 else 5.0, 10 + i / 1e4, 20 + i / 1e4, i / 1e3) for i in range(100)]
+    events = spark.createDataFrame([*rows, ("far", 5.0, -40.0, 20.0, 0.0)], "id STRING, mag DOUBLE, latitude DOUBLE, longitude DOUBLE, day DOUBLE")
+    bounded = _with_least_parent(events)
+    assert {r.id: r.least for r in bounded.collect()} == {**{f"e{i}": 7.2 for i in range(100)}, "far": 5.0}
+    assert {r["class"] for r in _cells_visited(bounded).filter("id != 'far'").collect()} == {7, 8, 9}
+
+
 def _daily(spark, counts):
     rows = [(START + dt.timedelta(days=day, seconds=i), 5.5, 180.0 if i % 2 else -180.0) for day, n in counts.items() for i in range(n)]
     return spark.createDataFrame([*rows, (START, None, 0.0)], "time TIMESTAMP, latitude DOUBLE, longitude DOUBLE")
